@@ -101,9 +101,10 @@ def join_group_stats(df: DataFrame, by: Sequence[str], aggs: Sequence[Column]) -
     if len(by) == 1:
         # With one key column every such row has the same (null) key: a one-row table.
         null_stats = F.broadcast(null_stats)
-    cond = [unkeyed[c].eqNullSafe(null_stats[c]) for c in by]
-    null_out = unkeyed.join(null_stats, cond, "inner").select(
-        *[unkeyed[c] for c in df.columns], *[null_stats[c] for c in null_stats.columns if c not in by]
+    u, n = unkeyed.alias("u"), null_stats.alias("n")
+    cond = [F.col(f"u.`{c}`").eqNullSafe(F.col(f"n.`{c}`")) for c in by]
+    null_out = u.join(n, cond, "inner").select(
+        *[F.col(f"u.`{c}`") for c in df.columns], *[F.col(f"n.`{c}`") for c in null_stats.columns if c not in by]
     )
     return out.select(*out.columns).unionByName(null_out.select(*out.columns))
 
