@@ -65,31 +65,33 @@ def _order_key(df: DataFrame, col: str) -> Column:
     return c.cast("double")
 
 
-def zorder_key(df: DataFrame, cols: Sequence[str], bits: int | None = None, accuracy: int = 10000) -> DataFrame:
+def zorder_key(df: DataFrame, cols: Sequence[str], bits: int | None = None, relative_error: float = 0.001) -> DataFrame:
     """Add ``_zkey``: the bits of each column's quantile bucket interleaved into one long.
 
-    Buckets come from approximate quantiles (one small aggregate), so skewed and text columns
-    interleave evenly; the key stays within 63 bits."""
+    Bucket bounds come from approximate quantiles (one distributed aggregate whose result is the
+    bucket bounds only), and rows are assigned by binary search in the JVM, so skewed and text
+    columns interleave evenly. The key stays within 63 bits."""
+    from pyspark.ml.feature import QuantileDiscretizer
+
     cols = list(cols)
-    bits = bits or max(1, min(16, 62 // len(cols)))
+    bits = bits or max(1, min(8, 62 // len(cols)))
     n_buckets = 1 << bits
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    keyed = df.select("*", *[_order_key(df, c).alias(f"_k{i}") for i, c in enumerate(cols)])
-    bounds = keyed.agg(
-        *[F.percentile_approx(F.col(f"_k{i}").cast("double"), probs, accuracy).alias(f"_b{i}") for i in range(len(cols))]
+    keyed = df.select("*", *[_order_key(df, c).cast("double").alias(f"_k{i}") for i, c in enumerate(cols)])
+    disc = QuantileDiscretizer(
+        inputCols=[f"_k{i}" for i in range(len(cols))],
+        outputCols=[f"_q{i}" for i in range(len(cols))],
+        numBuckets=n_buckets,
+        relativeError=relative_error,
+        handleInvalid="keep",
     )
-    joined = keyed.crossJoin(F.broadcast(bounds))
-    buckets = []
-    for i in range(len(cols)):
-        k = F.col(f"_k{i}").cast("double")
-        b = F.size(F.filter(F.col(f"_b{i}"), lambda x, k=k: x < k))
-        buckets.append(F.when(k.isNull(), F.lit(0)).otherwise(b).cast("long"))
+    bucketed = disc.fit(keyed).transform(keyed)
+    buckets = [F.least(F.col(f"_q{i}"), F.lit(float(n_buckets - 1))).cast("long") for i in range(len(cols))]
     z = F.lit(0).cast("long")
     for bit in range(bits):
         for j, b in enumerate(buckets):
             z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(1), bit * len(cols) + j))
-    out = joined.withColumn("_zkey", z)
-    return out.drop(*[f"_k{i}" for i in range(len(cols))], *[f"_b{i}" for i in range(len(cols))])
+    out = bucketed.withColumn("_zkey", z)
+    return out.drop(*[f"_k{i}" for i in range(len(cols))], *[f"_q{i}" for i in range(len(cols))])
 
 
 def zorder(spark: SparkSession, root: str, cols: Sequence[str], files: int) -> int:
