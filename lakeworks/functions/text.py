@@ -65,7 +65,7 @@ def explode_tokens(df, col: str, sep: str, alias: str):
 def letter_tokens(col: str | Column) -> Column:
     """Maximal runs of ASCII letters, lower-cased, as an array."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract_all(F.lower(c), F.lit("([a-z]+)"), 1)
+    return F.transform(F.regexp_extract_all(c, F.lit("([A-Za-z]+)"), 1), lambda t: F.lower(t))
 
 
 # Default polarity lexicon: +1 words, then -1 words.

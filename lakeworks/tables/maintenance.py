@@ -50,48 +50,60 @@ def compact(spark: SparkSession, root: str, target_bytes: int = ONE_GB) -> int:
     )
 
 
-def _order_key(df: DataFrame, col: str) -> Column:
-    """An order-preserving number for a column: numbers and times as they are, text by the value of
-    its first 7 UTF-8 bytes (enough to spread and bound each file's range)."""
-    dtype = dict(df.dtypes)[col]
+SAMPLE_TARGET = 20000
+
+
+def sample_boundaries(df: DataFrame, col: str, n_buckets: int, rows: int | None = None, seed: int = 7) -> list:
+    """Up to ``n_buckets - 1`` distinct, increasing cut points of ``col`` from a bounded sample.
+
+    Works for any orderable type (text included). The driver receives at most about
+    ``SAMPLE_TARGET`` sampled values, whatever the table size."""
     c = F.col(f"`{col}`")
-    if dtype == "string":
-        hexed = F.rpad(F.substring(F.hex(c), 1, 14), 14, "0")
-        return F.conv(hexed, 16, 10).cast("long")
-    if dtype in ("timestamp", "timestamp_ntz"):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if dtype == "date":
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
+    fraction = 1.0 if not rows else min(1.0, SAMPLE_TARGET / float(rows))
+    values = [r[0] for r in df.select(c).filter(c.isNotNull()).sample(fraction=fraction, seed=seed).orderBy(c).collect()]
+    if not values:
+        return []
+    cuts = []
+    for i in range(1, n_buckets):
+        v = values[min(len(values) - 1, (i * len(values)) // n_buckets)]
+        if not cuts or v > cuts[-1]:
+            cuts.append(v)
+    return cuts
 
 
-def zorder_key(df: DataFrame, cols: Sequence[str], bits: int | None = None, relative_error: float = 0.001) -> DataFrame:
-    """Add ``_zkey``: the bits of each column's quantile bucket interleaved into one long.
+def bucket_of(col: Column, cuts: list) -> Column:
+    """Index of the first cut greater than the value (0..len(cuts)), as a balanced tree of
+    comparisons: about log2(len(cuts)) comparisons per row, all inside generated code."""
 
-    Bucket bounds come from approximate quantiles (one distributed aggregate whose result is the
-    bucket bounds only), and rows are assigned by binary search in the JVM, so skewed and text
-    columns interleave evenly. The key stays within 63 bits."""
-    from pyspark.ml.feature import QuantileDiscretizer
+    def node(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(col < F.lit(cuts[mid]), node(lo, mid)).otherwise(node(mid + 1, hi))
 
+    return node(0, len(cuts))
+
+
+def zorder_key(df: DataFrame, cols: Sequence[str], bits: int | None = None, rows: int | None = None) -> DataFrame:
+    """Add ``_zkey``: the bits of each column's quantile bucket interleaved into one long.
+
+    Buckets are ranges between sampled cut points, so skewed and text columns interleave evenly;
+    a column with few distinct values is spread over the whole bit range so it still steers the
+    order. Nulls take bucket 0. The key stays within 63 bits."""
     cols = list(cols)
     bits = bits or max(1, min(8, 62 // len(cols)))
     n_buckets = 1 << bits
-    keyed = df.select("*", *[_order_key(df, c).cast("double").alias(f"_k{i}") for i, c in enumerate(cols)])
-    disc = QuantileDiscretizer(
-        inputCols=[f"_k{i}" for i in range(len(cols))],
-        outputCols=[f"_q{i}" for i in range(len(cols))],
-        numBuckets=n_buckets,
-        relativeError=relative_error,
-        handleInvalid="keep",
-    )
-    bucketed = disc.fit(keyed).transform(keyed)
-    buckets = [F.least(F.col(f"_q{i}"), F.lit(float(n_buckets - 1))).cast("long") for i in range(len(cols))]
+    buckets = []
+    for col in cols:
+        cuts = sample_boundaries(df, col, n_buckets, rows)
+        raw = bucket_of(F.col(f"`{col}`"), cuts) if cuts else F.lit(0)
+        scaled = F.floor(raw.cast("double") * F.lit(n_buckets / float(len(cuts) + 1)))
+        buckets.append(F.coalesce(F.least(scaled, F.lit(n_buckets - 1)).cast("long"), F.lit(0).cast("long")))
     z = F.lit(0).cast("long")
     for bit in range(bits):
         for j, b in enumerate(buckets):
             z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(1), bit * len(cols) + j))
-    out = bucketed.withColumn("_zkey", z)
-    return out.drop(*[f"_k{i}" for i in range(len(cols))], *[f"_q{i}" for i in range(len(cols))])
+    return df.withColumn("_zkey", z)
 
 
 def zorder(spark: SparkSession, root: str, cols: Sequence[str], files: int) -> int:
@@ -109,7 +121,7 @@ def zorder(spark: SparkSession, root: str, cols: Sequence[str], files: int) -> i
     if len(cols) == 1:
         laid = df.repartitionByRange(files, F.col(f"`{cols[0]}`")).sortWithinPartitions(F.col(f"`{cols[0]}`"))
     else:
-        keyed = zorder_key(df, cols)
+        keyed = zorder_key(df, cols, rows=int(info["row_count"]))
         laid = keyed.repartitionByRange(files, "_zkey").sortWithinPartitions("_zkey").drop("_zkey")
     return vt.write_version(laid, root, mode="overwrite", partition_by=parts, operation="ZORDER")
 
