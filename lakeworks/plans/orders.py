@@ -354,15 +354,15 @@ def staging_copy(products: DataFrame, url: str, table: str, driver: str | None =
         products.sparkSession, url, table=table, partition_column="product_id", lower=lo, upper=hi,
         num_partitions=partitions, driver=driver,
     )
-    return back.select(*[F.col(f.name.upper()).cast(f.dataType).alias(f.name) for f in PRODUCT_SCHEMA.fields])
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PRODUCT_SCHEMA.fields])
 
 
 def staging_category(spark: SparkSession, url: str, table: str, category: str, driver: str | None = None) -> DataFrame:
     """One category read through a query pushed down to the database, then matched exactly (the
     database may pad text when comparing)."""
     text = category.replace("'", "''")
-    back = jdbc.read_jdbc(spark, url, query=f"SELECT * FROM {table} WHERE CATEGORY = '{text}'", driver=driver)
-    typed = back.select(*[F.col(f.name.upper()).cast(f.dataType).alias(f.name) for f in PRODUCT_SCHEMA.fields])
+    back = jdbc.read_jdbc(spark, url, query=f"SELECT * FROM {table} WHERE \"category\" = '{text}'", driver=driver)
+    typed = back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PRODUCT_SCHEMA.fields])
     return typed.filter(F.col("category") == F.lit(category))
 
 
