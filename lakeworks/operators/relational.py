@@ -139,3 +139,38 @@ def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
 def union_rows(a: DataFrame, b: DataFrame, by_name: bool = False) -> DataFrame:
     """Union that keeps duplicates; positional by default, or by column name."""
     return a.unionByName(b) if by_name else a.union(b)
+
+
+def select_prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    """Columns whose name starts with ``prefix``, in table order."""
+    return df.select(*[q(c) for c in df.columns if c.startswith(prefix)])
+
+
+def flatten(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Lift the fields of struct columns to the top level (``a.b`` becomes ``a_b``), recursively."""
+    from pyspark.sql.types import StructType
+
+    def walk(prefix: list[str], dtype) -> list[Column]:
+        if isinstance(dtype, StructType):
+            out = []
+            for f in dtype.fields:
+                out += walk(prefix + [f.name], f.dataType)
+            return out
+        path = ".".join(f"`{p}`" for p in prefix)
+        return [F.col(path).alias(sep.join(prefix))]
+
+    cols = []
+    for f in df.schema.fields:
+        cols += walk([f.name], f.dataType)
+    return df.select(*cols)
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """At most ``n`` rows, for display; the scan stops once they are found."""
+    return df.limit(n)
+
+
+def pandas_transform(df: DataFrame, fn) -> DataFrame:
+    """Apply pandas-style code to distributed data: ``fn`` receives a pandas-on-Spark frame and
+    returns one; the result comes back as a Spark DataFrame. Work stays distributed."""
+    return fn(df.pandas_api()).to_spark()

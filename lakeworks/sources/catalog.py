@@ -78,3 +78,11 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
 def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Tables of a database (the current one when None), as rows."""
     return spark.sql(f"SHOW TABLES IN `{safe_name(database)}`" if database else "SHOW TABLES")
+
+
+def query_path(spark: SparkSession, fmt: str, path: str, select: str = "*", where: str | None = None) -> DataFrame:
+    """SQL directly over a folder of files, without registering a table."""
+    text = f"SELECT {select} FROM {fmt}.`{path}`"
+    if where:
+        text += f" WHERE {where}"
+    return spark.sql(text)
