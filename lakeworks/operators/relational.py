@@ -62,19 +62,13 @@ def lookup(
 ) -> DataFrame:
     """Left enrichment: every row of ``df`` once per matching ``dim`` row, nulls where none match.
 
-    Rows whose key is null skip the join and get null dimension columns directly."""
+    One pass over ``df``. A dimension proven small is broadcast, so nothing of ``df`` moves. When
+    both sides shuffle, rows with a null key (which match nothing) share one partition; adaptive
+    execution's skew handling splits that partition over several tasks."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     if broadcast_limit is not None:
         dim = broadcast_if_small(dim, broadcast_limit)
-    keyed, unkeyed = split_null_keys(df, keys)
-    joined = keyed.join(dim, keys, "left")
-    extra = [c for c in dim.columns if c not in keys]
-    filled = unkeyed.select(
-        *[q(c) for c in keys],
-        *[q(c) for c in df.columns if c not in keys],
-        *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra],
-    )
-    return joined.unionByName(filled)
+    return df.join(dim, keys, "left")
 
 
 def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str] | str, how: str = "inner") -> DataFrame:
@@ -91,22 +85,15 @@ def join_group_stats(df: DataFrame, by: Sequence[str], aggs: Sequence[Column]) -
     """Attach per-group aggregates to every row of its group; null keys form their own group.
 
     Aggregate first (partial aggregation spreads a hot group over many tasks), then join the
-    per-group table back, instead of a window that would hold each whole group in one task. Rows
-    with a null key are joined null-safely on their own, away from the main shuffle."""
+    per-group table back null-safely, instead of a window that would hold each whole group in one
+    task. The per-group side has one row per key, so a hot key's partition is split by adaptive
+    skew handling on the row side only."""
     by = list(by)
-    keyed, unkeyed = split_null_keys(df, by)
-    keyed_stats = keyed.groupBy(*[q(c) for c in by]).agg(*aggs)
-    out = keyed.join(keyed_stats, by, "inner")
-    null_stats = unkeyed.groupBy(*[q(c) for c in by]).agg(*aggs)
-    if len(by) == 1:
-        # With one key column every such row has the same (null) key: a one-row table.
-        null_stats = F.broadcast(null_stats)
-    u, n = unkeyed.alias("u"), null_stats.alias("n")
-    cond = [F.col(f"u.`{c}`").eqNullSafe(F.col(f"n.`{c}`")) for c in by]
-    null_out = u.join(n, cond, "inner").select(
-        *[F.col(f"u.`{c}`") for c in df.columns], *[F.col(f"n.`{c}`") for c in null_stats.columns if c not in by]
-    )
-    return out.select(*out.columns).unionByName(null_out.select(*out.columns))
+    stats = df.groupBy(*[q(c) for c in by]).agg(*aggs)
+    r, g = df.alias("_r"), stats.alias("_g")
+    cond = [F.col(f"_r.`{c}`").eqNullSafe(F.col(f"_g.`{c}`")) for c in by]
+    extra = [c for c in stats.columns if c not in by]
+    return r.join(g, cond, "inner").select(*[F.col(f"_r.`{c}`") for c in df.columns], *[F.col(f"_g.`{c}`") for c in extra])
 
 
 def dedupe(df: DataFrame, keys: Sequence[str]) -> DataFrame:
