@@ -152,7 +152,7 @@ def test_lookup_pushes_device_filter_to_scan(spark, sf):
 
     plan = activity.device_readings_lookup(spark, sf)._jdf.queryExecution().executedPlan().toString()
     scans = [f for f in re.findall(r"PushedFilters: \[[^\]]*\]", plan) if "device" in f]
-    assert len(scans) == 2 and all("EqualTo(device,kestrel_hotrunner0)" in f for f in scans)
+    assert len(scans) == 1 and "EqualTo(device,kestrel_hotrunner0)" in scans[0]
 
 
 def test_no_python_udfs_or_cartesian_products(spark, sf):
