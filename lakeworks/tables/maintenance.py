@@ -53,21 +53,24 @@ def compact(spark: SparkSession, root: str, target_bytes: int = ONE_GB) -> int:
 SAMPLE_TARGET = 20000
 
 
-def sample_boundaries(df: DataFrame, col: str, n_buckets: int, rows: int | None = None, seed: int = 7) -> list:
-    """Up to ``n_buckets - 1`` distinct, increasing cut points of ``col`` from a bounded sample.
+def sample_boundaries(df: DataFrame, cols: Sequence[str], n_buckets: int, rows: int | None = None, seed: int = 7) -> dict:
+    """Per column, up to ``n_buckets - 1`` distinct increasing cut points from one bounded sample.
 
-    Works for any orderable type (text included). The driver receives at most about
-    ``SAMPLE_TARGET`` sampled values, whatever the table size."""
-    c = F.col(f"`{col}`")
+    Works for any orderable type (text included). One sampling pass serves every column, and the
+    driver receives at most about ``SAMPLE_TARGET`` sampled rows, whatever the table size."""
     fraction = 1.0 if not rows else min(1.0, SAMPLE_TARGET / float(rows))
-    values = [r[0] for r in df.select(c).filter(c.isNotNull()).sample(fraction=fraction, seed=seed).orderBy(c).collect()]
-    if not values:
-        return []
-    cuts = []
-    for i in range(1, n_buckets):
-        v = values[min(len(values) - 1, (i * len(values)) // n_buckets)]
-        if not cuts or v > cuts[-1]:
-            cuts.append(v)
+    sample = df.select(*[F.col(f"`{c}`").alias(f"_s{i}") for i, c in enumerate(cols)]).sample(fraction=fraction, seed=seed).collect()
+    cuts = {}
+    for i, c in enumerate(cols):
+        values = sorted(r[i] for r in sample if r[i] is not None)
+        picked = []
+        for j in range(1, n_buckets):
+            if not values:
+                break
+            v = values[min(len(values) - 1, (j * len(values)) // n_buckets)]
+            if not picked or v > picked[-1]:
+                picked.append(v)
+        cuts[c] = picked
     return cuts
 
 
@@ -94,8 +97,9 @@ def zorder_key(df: DataFrame, cols: Sequence[str], bits: int | None = None, rows
     bits = bits or max(1, min(8, 62 // len(cols)))
     n_buckets = 1 << bits
     buckets = []
+    all_cuts = sample_boundaries(df, cols, n_buckets, rows)
     for col in cols:
-        cuts = sample_boundaries(df, col, n_buckets, rows)
+        cuts = all_cuts[col]
         raw = bucket_of(F.col(f"`{col}`"), cuts) if cuts else F.lit(0)
         scaled = F.floor(raw.cast("double") * F.lit(n_buckets / float(len(cuts) + 1)))
         buckets.append(F.coalesce(F.least(scaled, F.lit(n_buckets - 1)).cast("long"), F.lit(0).cast("long")))

@@ -20,9 +20,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +99,24 @@ def applied_batches(spark: SparkSession, root: str, batch_ids: Sequence[str]) ->
     return history(spark, root).filter(F.arrays_overlap(F.col("batch_ids"), ids))
 
 
+def _latest_and_applied(spark: SparkSession, root: str, batch_ids: Sequence[str]) -> tuple[Row | None, int | None]:
+    """The latest audit row and the version that already recorded any of ``batch_ids``, from one
+    small query over the audit table."""
+    if not fs.exists(spark, history_path(root)):
+        return None, None
+    h = history(spark, root)
+    latest = h.orderBy(F.col("version").desc()).limit(1).withColumn("_kind", F.lit("latest"))
+    picked = latest
+    if batch_ids:
+        ids = F.array(*[F.lit(b) for b in batch_ids])
+        hit = h.filter(F.arrays_overlap(F.col("batch_ids"), ids)).orderBy("version").limit(1).withColumn("_kind", F.lit("hit"))
+        picked = latest.unionByName(hit)
+    rows = picked.collect()
+    info = next((r for r in rows if r["_kind"] == "latest"), None)
+    done = next((int(r["version"]) for r in rows if r["_kind"] == "hit"), None)
+    return info, done
+
+
 def table_schema(info: Row) -> T.StructType:
     return T.StructType.fromJson(json.loads(info["schema_json"]))
 
@@ -143,11 +162,9 @@ def write_version(
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     spark = df.sparkSession
-    if batch_ids:
-        done = applied_batches(spark, root, batch_ids).agg(F.min("version").alias("v")).collect()[0]["v"]
-        if done is not None:
-            return int(done)
-    latest = version_info(spark, root)
+    latest, done = _latest_and_applied(spark, root, batch_ids or [])
+    if done is not None:
+        return done
     schema = df.schema
     if latest is not None and mode == "append":
         schema = check_conforms(df.schema, table_schema(latest), evolve)
@@ -161,14 +178,18 @@ def write_version(
     version = 0 if latest is None else int(latest["version"]) + 1
     base = version if (mode == "overwrite" or latest is None) else int(latest["base_version"])
     path = version_path(root, version)
-    if not (reuse_committed and fs.exists(spark, f"{path}/_SUCCESS")):
-        writer = df.write.mode("overwrite")
+    if reuse_committed and fs.exists(spark, f"{path}/_SUCCESS"):
+        written = _read_paths(spark, root, [path], schema, parts).count()
+    else:
+        # The row count is observed while writing, so no second pass over the data is needed.
+        seen = Observation(f"rows_{uuid.uuid4().hex}")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
-    written = _read_paths(spark, root, [path], schema, parts).count()
+        written = int(seen.get["rows"])
     previous = int(latest["row_count"]) if (latest is not None and mode == "append") else 0
     files, size = fs.content_size(spark, path)
     audit = Row(
