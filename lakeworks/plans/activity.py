@@ -359,3 +359,31 @@ ACTIVITY_DEDUPE_READINGS_SQL = "SELECT DISTINCT * FROM activity"
 DEVICE_READINGS_LOOKUP_SQL = f"SELECT * FROM ({ACTIVITY_SILVER_SQL}) WHERE device = 'kestrel_hotrunner0'"
 
 ACTIVITY_ROWS_SQL = "SELECT * FROM activity"
+
+
+def late_readings(readings: DataFrame, delay_seconds: int = 7200) -> DataFrame:
+    """Per arrival day: readings, readings that arrived more than ``delay_seconds`` after they
+    were recorded, and the largest arrival delay in seconds (to size a watermark)."""
+    arrived = from_epoch("arrival_time", "ms")
+    recorded = from_epoch("creation_time", "ns")
+    lag = F.unix_seconds(arrived) - F.unix_seconds(recorded)
+    return readings.select(F.to_date(arrived).alias("day"), lag.alias("lag")).groupBy("day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("lag") > F.lit(delay_seconds)).alias("late"),
+        F.max("lag").alias("max_lag_seconds"),
+    )
+
+
+def activity_late_readings(spark: SparkSession, folder: str, delay_seconds: int = 7200) -> DataFrame:
+    """Readings per day that arrived later than a watermark delay after they were recorded."""
+    use_utc(spark)
+    return late_readings(load_table(spark, folder, "activity"), delay_seconds)
+
+
+ACTIVITY_LATE_READINGS_SQL = """
+WITH t AS (SELECT CAST(to_timestamp(arrival_time // 1000) AS TIMESTAMP) AS arrived,
+                  make_timestamp(creation_time // 1000) AS recorded FROM activity),
+l AS (SELECT CAST(arrived AS DATE) AS day, epoch(arrived) - epoch(date_trunc('second', recorded)) AS lag FROM t)
+SELECT day, COUNT(*) AS readings, COUNT(*) FILTER (WHERE lag > 7200) AS late, CAST(MAX(lag) AS BIGINT) AS max_lag_seconds
+FROM l GROUP BY day
+"""

@@ -447,3 +447,4 @@ FROM f
 ORDER_DETAILS_SQL = "SELECT * FROM order_details"
 
 PRODUCTS_SQL = "SELECT * FROM products"
+

@@ -436,3 +436,28 @@ WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.customer_id = i.customer_id AND b.coun
 """
 
 INVOICE_LINES_SQL = "SELECT * FROM invoice_lines"
+
+
+def country_daily_sales(lines: DataFrame) -> DataFrame:
+    """Revenue, lines and distinct invoices per country and invoice day (UTC), from typed lines;
+    lines whose date does not parse are left out."""
+    typed = clean_invoices(lines).filter(F.col("invoice_ts").isNotNull())
+    return typed.groupBy("country", F.to_date("invoice_ts").alias("day")).agg(
+        F.sum("line_total").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("invoice_no").alias("invoices"),
+    )
+
+
+def retail_country_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue, lines and distinct invoices per country from all invoice lines."""
+    use_utc(spark)
+    return country_daily_sales(load_table(spark, folder, "invoice_lines"))
+
+
+RETAIL_COUNTRY_DAILY_SALES_SQL = """
+WITH t AS (SELECT *, try_strptime(invoice_date, '%-m/%-d/%Y %-H:%M') AS invoice_ts FROM invoice_lines)
+SELECT country, CAST(invoice_ts AS DATE) AS day, SUM(CAST(quantity AS DOUBLE) * unit_price) AS revenue,
+       COUNT(*) AS lines, COUNT(DISTINCT invoice_no) AS invoices
+FROM t WHERE invoice_ts IS NOT NULL GROUP BY ALL
+"""

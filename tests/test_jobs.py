@@ -62,6 +62,8 @@ CASES = [
     ("post_sentiment_trend", posts.post_sentiment_trend, posts.POST_SENTIMENT_TREND_SQL),
     ("hashtag_running_counts", posts.hashtag_running_counts, posts.HASHTAG_RUNNING_COUNTS_SQL),
     ("post_language_windows", posts.post_language_windows, posts.POST_LANGUAGE_WINDOWS_SQL),
+    ("retail_country_daily_sales", retail.retail_country_daily_sales, retail.RETAIL_COUNTRY_DAILY_SALES_SQL),
+    ("activity_late_readings", activity.activity_late_readings, activity.ACTIVITY_LATE_READINGS_SQL),
 ]
 
 
