@@ -30,7 +30,8 @@ def check_ids(ratings: DataFrame, cols: Sequence[str] = ("user_id", "movie_id"))
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, iters: int = 5, reg: float = 0.01, seed: int = 42) -> ALSModel:
-    return als(rank, iters, reg, seed).fit(check_ids(ratings))
+    """Fit the factorisation; ALS itself rejects ids outside the 32-bit range while fitting."""
+    return als(rank, iters, reg, seed).fit(ratings)
 
 
 def top_items(model: ALSModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:

@@ -249,14 +249,22 @@ def device_readings_lookup(spark: SparkSession, folder: str, device: str = "kest
     return device_lookup(silver, device)
 
 
-SMALL_FILES = 64
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+MIN_SMALL_FILES = 64
 
 
-def small_file_table(spark: SparkSession, folder: str, files: int = SMALL_FILES) -> str:
-    """The activity readings stored as a versioned table of many small files, as a landing table
-    fed by frequent small writes would be; returns its root."""
+def small_file_table(spark: SparkSession, folder: str, files: int | None = None) -> str:
+    """The activity readings stored as a versioned table of many small files (about 8 MB each, at
+    least 64), as a landing table fed by frequent small writes would be; returns its root."""
+    import math
+
+    from lakeworks.operators.relational import input_bytes
+
+    readings = load_table(spark, folder, "activity")
+    if files is None:
+        files = max(MIN_SMALL_FILES, math.ceil((input_bytes(readings) or 0) / SMALL_FILE_BYTES))
     root = f"{run_folder(spark, 'activity_table')}"
-    vt.write_version(load_table(spark, folder, "activity").repartition(files), root, "overwrite", operation="WRITE")
+    vt.write_version(readings.repartition(files), root, "overwrite", operation="WRITE")
     return root
 
 
@@ -268,9 +276,10 @@ def activity_compaction(spark: SparkSession, folder: str, target_bytes: int = mt
 
 
 def activity_zorder(
-    spark: SparkSession, folder: str, cols: tuple[str, ...] = ("device", "arrival_time"), files: int = 8
+    spark: SparkSession, folder: str, cols: tuple[str, ...] = ("device", "arrival_time"), files: int | None = None
 ) -> DataFrame:
-    """Cluster the activity table on device and arrival time, as a new version."""
+    """Cluster the activity table on device and arrival time, as a new version (file count from
+    the table size when not given)."""
     root = small_file_table(spark, folder)
     mt.zorder(spark, root, list(cols), files)
     return vt.read_version(spark, root)
@@ -282,7 +291,7 @@ def activity_skipping_report(
     """Per stored file of the clustered activity table: the range of ``col`` and whether a filter
     ``lo <= col <= hi`` must read the file."""
     root = small_file_table(spark, folder)
-    mt.zorder(spark, root, ["device", "arrival_time"], 8)
+    mt.zorder(spark, root, ["device", "arrival_time"])
     return mt.skipping_report(vt.read_version(spark, root), col, lo, hi)
 
 

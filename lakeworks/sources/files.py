@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Spark ships Avro as a separate module; the short name resolves only when it is registered, while
-# the class name always works when the module is on the class path.
-AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+# Spark ships Avro as a separate module: the class name works whenever the module is on the class
+# path; the short name only when the module is registered, so it is the fallback.
+AVRO_FORMATS = ("org.apache.spark.sql.avro.AvroFileFormat", "avro")
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, infer: bool = False) -> DataFrame:

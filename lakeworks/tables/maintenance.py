@@ -110,13 +110,20 @@ def zorder_key(df: DataFrame, cols: Sequence[str], bits: int | None = None, rows
     return df.withColumn("_zkey", z)
 
 
-def zorder(spark: SparkSession, root: str, cols: Sequence[str], files: int) -> int:
+MIN_CLUSTER_FILES = 8
+
+
+def zorder(spark: SparkSession, root: str, cols: Sequence[str], files: int | None = None, target_bytes: int = ONE_GB) -> int:
     """Rewrite the latest version clustered on ``cols``: range-partition on the interleaved key
     into ``files`` files and sort inside each, so every file covers a narrow range of each column.
-    One column is a plain range sort. Partition columns cannot be clustering columns."""
+    One column is a plain range sort. Partition columns cannot be clustering columns. Without
+    ``files``, the count follows the stored size (``target_bytes`` per file, at least 8)."""
     info = vt.version_info(spark, root)
     if info is None:
         raise ValueError(f"{root} is empty")
+    if files is None:
+        _, size = _version_bytes(spark, root, info)
+        files = max(MIN_CLUSTER_FILES, math.ceil(size / float(target_bytes)))
     parts = list(info["partition_by"] or [])
     bad = [c for c in cols if c in parts]
     if bad:

@@ -231,9 +231,10 @@ def read_version(
         raise ValueError(f"{root} has no version {version if version is not None else '(empty table)'}")
     v, base = int(info["version"]), int(info["base_version"])
     paths = [version_path(root, i) for i in range(base, v + 1)]
-    missing = [p for p in paths if not fs.exists(spark, p)]
+    present = set(fs.list_names(spark, data_path(root)))
+    missing = [i for i in range(base, v + 1) if f"{VERSION_COL}={i}" not in present]
     if missing:
-        raise ValueError(f"version {v} of {root} needs expired data: {missing[0]}")
+        raise ValueError(f"version {v} of {root} needs expired data: version folder {missing[0]}")
     return _read_paths(spark, root, paths, table_schema(info), list(info["partition_by"] or []))
 
 
