@@ -162,3 +162,15 @@ def test_no_python_udfs_or_cartesian_products(spark, sf):
                activity.activity_daily_from_hourly, posts.post_preparation):
         plan = fn(spark, sf)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_label_job_reads_compressed_csv_with_na(spark, sf):
+    from lakeworks.session import run_folder
+    from lakeworks.sources import files
+
+    base = run_folder(spark, "t_flights_csv")
+    raw = spark.read.parquet(f"{sf}/flights.parquet")
+    files.write_delimited(raw, f"{base}/csv", null_value="NA", codec="bzip2")
+    labelled = flights.run_label_job(spark, f"{base}/csv/*.csv.bz2", f"{base}/out")
+    direct = flights.label_delays(raw)
+    assert labelled.exceptAll(direct).count() == 0 and direct.exceptAll(labelled).count() == 0

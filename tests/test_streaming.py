@@ -88,3 +88,39 @@ def test_progress_table_and_stop(spark, sf):
     rows = sinks.progress_table(spark, [q]).collect()
     assert rows and sum(r.input_rows for r in rows) == spark.read.parquet(f"{sf}/activity.parquet").count()
     assert sinks.find_query(spark, "t_progress_q") is None
+
+
+def test_json_landing_keeps_malformed_lines(spark, sf):
+    base = run_folder(spark, "t_json_landing")
+    rows = spark.read.parquet(f"{sf}/activity.parquet").limit(50)
+    rows.write.json(f"{base}/landing/a")
+    # Made-up malformed line for the test.
+    spark.createDataFrame([('{"id": 1, "device": ',)], "value string").write.text(f"{base}/landing/b")
+    stream = stream_files(spark, f"{base}/landing", "json", act.ACTIVITY_SCHEMA, corrupt_column="corrupt_record",
+                          recursiveFileLookup="true")
+    sinks.run(sinks.to_table(stream, f"{base}/bronze", f"{base}/ckpt"))
+    bronze = vt.read_version(spark, f"{base}/bronze")
+    assert bronze.count() == 51
+    assert bronze.filter(F.col("corrupt_record").isNotNull()).count() == 1
+
+
+def test_replay_consumer_resumes_after_last_message(spark, sf):
+    from lakeworks.functions.messages import ENVELOPE_SCHEMA
+    from lakeworks.plans import orders
+
+    base = run_folder(spark, "t_replay")
+    capture = spark.read.parquet(f"{sf}/order_capture.parquet")
+    capture.filter("sequence_number < 500").write.parquet(f"{base}/bus/p0")
+    start = 100
+
+    def consume():
+        s = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{base}/bus")
+        sinks.run(sinks.to_files(orders.replay_from(s, start_sequence=start), f"{base}/out", f"{base}/ckpt"))
+
+    consume()
+    first = spark.read.parquet(f"{base}/out").count()
+    capture.filter("sequence_number >= 500").write.parquet(f"{base}/bus/p1")
+    consume()
+    out = spark.read.parquet(f"{base}/out")
+    assert first == capture.filter("sequence_number >= 100 and sequence_number < 500").count()
+    assert out.count() == capture.filter("sequence_number >= 100").count()
