@@ -121,19 +121,64 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, col: str, by: Sequence[str], probs: Sequence[float], alias: str = "pcts") -> DataFrame:
-    """Exact percentiles by linear interpolation at 0-based position ``p*(n-1)``, per group.
-
-    Values are first counted per (group, value) with a partial aggregate, then the percentile reads
-    those frequencies: the memory a group needs is its number of distinct values, not its rows.
-    """
-    keys = [q(b) for b in by]
-    freq = df.groupBy(*keys, q(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_v").isNotNull())
-    return freq.groupBy(*keys).agg(
-        F.percentile(F.col("_v"), [float(p) for p in probs], F.col("_n")).alias(alias),
-        F.sum("_n").alias("n"),
-        F.min("_v").alias("min"),
-        F.max("_v").alias("max"),
+    """Exact percentiles by linear interpolation at 0-based position ``p*(n-1)``, per group, with
+    ``n``, ``min`` and ``max``; a null group key is its own group.
+
+    No group is ever held by one task: values are counted per (group, value), range-partitioned
+    on (group, value) so a large group spans many partitions, prefix-summed inside each partition,
+    and offset by the totals of the partitions before it (a table of at most one row per partition
+    and group). Each wanted rank is then found by a join on (group, partition)."""
+    from pyspark.sql import Window
+
+    probs = [float(p) for p in probs]
+    group = F.struct(*[q(b).alias(b) for b in by]) if by else F.struct(F.lit(0).alias("_all"))
+    freq = (
+        df.filter(q(col).isNotNull())
+        .groupBy(group.alias("_g"), q(col).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    ranged = freq.repartitionByRange("_g", "_v").withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_cum_local", F.sum("_n").over(within))
+    totals = local.groupBy("_pid", "_g").agg(F.sum("_n").alias("_t"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0)))
+    cum = local.join(offsets.select("_pid", "_g", "_off"), ["_pid", "_g"]).select(
+        "_g", "_pid", "_v", (F.col("_off") + F.col("_cum_local")).alias("_cum"), "_n"
+    )
+    groups = offsets.groupBy("_g").agg(
+        F.sum("_t").alias("n"), F.min("_lo").cast(df.schema[col].dataType).alias("min"),
+        F.max("_hi").cast(df.schema[col].dataType).alias("max"),
+    )
+    spark = df.sparkSession
+    wanted = spark.createDataFrame([(i, p) for i, p in enumerate(probs)], "_i int, _p double")
+    pos = F.col("_p") * (F.col("n") - 1)
+    targets = groups.crossJoin(F.broadcast(wanted)).select(
+        "_g", "_i", pos.alias("_h"), (F.floor(pos) + 1).cast("long").alias("_r_lo"), (F.ceil(pos) + 1).cast("long").alias("_r_hi")
+    )
+
+    def value_at(rank: str, out: str) -> DataFrame:
+        t, o, c = targets.alias("t"), offsets.alias("o"), cum.alias("c")
+        where = t.join(o, (F.col("t._g") == F.col("o._g")) & (F.col("o._off") < F.col(f"t.{rank}"))
+                       & (F.col(f"t.{rank}") <= F.col("o._off") + F.col("o._t"))).select("t._g", "t._i", f"t.{rank}", "o._pid")
+        w = where.alias("w")
+        hit = w.join(c, (F.col("w._g") == F.col("c._g")) & (F.col("w._pid") == F.col("c._pid"))
+                     & (F.col("c._cum") - F.col("c._n") < F.col(f"w.{rank}")) & (F.col(f"w.{rank}") <= F.col("c._cum")))
+        return hit.select(F.col("w._g").alias("_g"), F.col("w._i").alias("_i"), F.col("c._v").cast("double").alias(out))
+
+    lo, hi = value_at("_r_lo", "_v_lo"), value_at("_r_hi", "_v_hi")
+    values = targets.join(lo, ["_g", "_i"]).join(hi, ["_g", "_i"]).select(
+        "_g", "_i", (F.col("_v_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_v_hi") - F.col("_v_lo"))).alias("_x")
+    )
+    packed = values.groupBy("_g").agg(F.sort_array(F.collect_list(F.struct("_i", "_x"))).alias("_xs"))
+    out = groups.join(packed, "_g").select(
+        *[F.col("_g").getField(b).alias(b) for b in by],
+        F.transform("_xs", lambda s: s["_x"]).alias(alias),
+        "n",
+        "min",
+        "max",
     )
+    return out
 
 
 def box_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
