@@ -305,7 +305,7 @@ def fold_increments(spark: SparkSession, lines_root: str, counts_root: str, incr
     per file) and the counts table is rewritten once."""
     applied = vt.history(spark, counts_root).select(F.explode("batch_ids").alias("tag"))
     tagged = increments.withColumn("_tag", F.concat(F.lit("file:"), F.col("source_file")))
-    pending = tagged.join(F.broadcast(applied), tagged["_tag"] == applied["tag"], "left_anti").drop("_tag")
+    pending = tagged.join(applied, tagged["_tag"] == applied["tag"], "left_anti").drop("_tag")
     tags = [f"file:{r['source_file']}" for r in pending.select("source_file").distinct().collect()]
     if not tags:
         return []
