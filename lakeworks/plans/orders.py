@@ -289,24 +289,45 @@ def live_enriched(decoded: DataFrame, products: DataFrame) -> DataFrame:
     ).select(*[c for c, _ in ENRICHED_CONTRACT], "_sequence_number")
 
 
-def live_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+BUCKET_BYTES = 1 << 30
+MIN_BUCKETS = 8
+
+
+def key_bucket(col: str, buckets: int):
+    """A stable bucket number of a key, for partitioning a table that is merged by that key."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def live_order_upsert(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """Stream captured order messages, decode and enrich them, and upsert them by rowguid into the
     enriched orders table. A message replaces a stored row only when it is newer (greater sequence
-    number) than the message that wrote it, so replays and late batches cannot roll a row back."""
+    number) than the message that wrote it, so replays and late batches cannot roll a row back.
+
+    The table is partitioned by a bucket of rowguid (about 1 GB per bucket), so each micro-batch
+    rewrites only the buckets its keys fall in."""
+    import math
+
+    from lakeworks.operators.relational import input_bytes
+
     use_utc(spark)
     base = run_folder(spark, "live_orders")
     root = f"{base}/orders"
     products = load_table(spark, folder, "products")
-    start = enrich_orders(load_table(spark, folder, "order_details"), products).withColumn(
-        "_sequence_number", F.lit(None).cast("long")
-    )
-    vt.write_version(start, root, mode="overwrite", operation="WRITE")
+    details = load_table(spark, folder, "order_details")
+    if buckets is None:
+        buckets = max(MIN_BUCKETS, math.ceil((input_bytes(details) or 0) / BUCKET_BYTES))
+    start = enrich_orders(details, products).withColumn("_sequence_number", F.lit(None).cast("long"))
+    start = start.withColumn("_bucket", key_bucket("rowguid", buckets))
+    vt.write_version(start, root, mode="overwrite", partition_by=["_bucket"], operation="WRITE")
     decoded = decode_order_messages(_capture_stream(spark, folder))
-    stream = live_enriched(decoded, products)
+    stream = live_enriched(decoded, products).withColumn("_bucket", key_bucket("rowguid", buckets))
     newer = F.col("t._sequence_number").isNull() | (F.col("s._sequence_number") > F.col("t._sequence_number"))
-    q = sinks.to_upsert(stream, root, ["rowguid"], ["_sequence_number"], f"{base}/checkpoint", when_matched=newer)
+    q = sinks.to_upsert(
+        stream, root, ["rowguid"], ["_sequence_number"], f"{base}/checkpoint", when_matched=newer,
+        partitions_follow_key=True,
+    )
     sinks.run(q)
-    return vt.read_version(spark, root).drop("_sequence_number")
+    return vt.read_version(spark, root).drop("_sequence_number", "_bucket")
 
 
 def capture_folders(capture: DataFrame) -> DataFrame:
@@ -448,3 +469,32 @@ ORDER_DETAILS_SQL = "SELECT * FROM order_details"
 
 PRODUCTS_SQL = "SELECT * FROM products"
 
+
+LIVE_ORDER_UPSERT_SQL = f"""
+WITH dec AS ({ORDER_MESSAGE_DECODE_SQL}),
+app AS (SELECT d.*, p.brand, p.category, p.model, p.price FROM dec d JOIN products p ON d.product_id = p.product_id
+        WHERE d.rowguid IS NOT NULL),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rowguid ORDER BY sequence_number DESC) AS rn FROM app)
+        WHERE rn = 1),
+enr AS ({ENRICHED_ORDERS_SQL})
+SELECT rowguid, modified_date, brand, category, model, price, CAST(order_qty AS INTEGER) AS order_qty,
+       CAST(unit_price_discount AS FLOAT) AS unit_price_discount,
+       CAST(order_qty AS DOUBLE) * ((1 - CAST(CAST(unit_price_discount AS FLOAT) AS DOUBLE)) * price) AS total_line_item_amt
+FROM win
+UNION ALL
+SELECT rowguid, CAST(modified_date AS TIMESTAMP), brand, category, model, price, order_qty, unit_price_discount,
+       total_line_item_amt
+FROM enr WHERE NOT EXISTS (SELECT 1 FROM win WHERE win.rowguid = enr.rowguid)
+"""
+
+ORDER_LINE_UPSERT_BATCH_SQL = f"""
+WITH dec AS ({ORDER_MESSAGE_DECODE_SQL}),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rowguid ORDER BY sequence_number DESC) AS rn
+        FROM dec WHERE rowguid IS NOT NULL) WHERE rn = 1)
+SELECT sales_order_id, product_id, rowguid, CAST(order_qty AS INTEGER) AS order_qty,
+       CAST(unit_price_discount AS FLOAT) AS unit_price_discount, modified_date
+FROM win
+UNION ALL
+SELECT sales_order_id, product_id, rowguid, order_qty, unit_price_discount, CAST(modified_date AS TIMESTAMP)
+FROM order_details d WHERE NOT EXISTS (SELECT 1 FROM win WHERE win.rowguid = d.rowguid)
+"""

@@ -17,6 +17,8 @@ CASES = [
     ("brand_category_amounts", orders.brand_category_amounts, orders.BRAND_CATEGORY_AMOUNTS_SQL),
     ("order_message_decode", orders.order_message_decode, orders.ORDER_MESSAGE_DECODE_SQL),
     ("order_capture_archive", orders.order_capture_archive, "SELECT * FROM order_capture"),
+    ("order_line_upsert_batch", orders.order_line_upsert_batch, orders.ORDER_LINE_UPSERT_BATCH_SQL),
+    ("live_order_upsert", orders.live_order_upsert, orders.LIVE_ORDER_UPSERT_SQL),
     ("order_capture_replay", orders.order_capture_replay, orders.ORDER_ENVELOPES_SQL),
     ("order_message_publish", orders.order_message_publish, orders.ORDER_DETAILS_SQL),
     ("product_csv_load", orders.product_csv_load, orders.PRODUCTS_SQL),
