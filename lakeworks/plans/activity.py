@@ -167,6 +167,7 @@ def activity_running_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = stream_table(spark, lake.silver).groupBy("gt", "country_code3").agg(F.count(F.lit(1)).alias("count"))
     q = sinks.to_view(counts, name, "complete", checkpoint=lake.checkpoint("running"))
     sinks.run(q)
+    sinks.progress_table(spark, [q]).coalesce(1).write.mode("append").parquet(f"{lake.base}/progress")
     return spark.table(name).orderBy(F.col("count").desc(), F.col("gt").asc_nulls_first(), F.col("country_code3").asc_nulls_first())
 
 

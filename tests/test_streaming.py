@@ -124,3 +124,17 @@ def test_replay_consumer_resumes_after_last_message(spark, sf):
     out = spark.read.parquet(f"{base}/out")
     assert first == capture.filter("sequence_number >= 100 and sequence_number < 500").count()
     assert out.count() == capture.filter("sequence_number >= 100").count()
+
+
+def test_publish_from_a_stream_decodes_back(spark, sf):
+    from lakeworks.plans import orders
+
+    base = run_folder(spark, "t_publish_stream")
+    details = spark.read.parquet(f"{sf}/order_details.parquet")
+    details.repartition(3).write.parquet(f"{base}/src")
+    stream = spark.readStream.schema(details.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/src")
+    sinks.run(sinks.to_callback(stream, orders.publisher(f"{base}/bus"), f"{base}/ckpt"))
+    back = orders.read_order_lines(spark, f"{base}/bus")
+    assert back.exceptAll(details).count() == 0 and details.exceptAll(back).count() == 0
+    seqs = spark.read.parquet(f"{base}/bus").select("sequence_number")
+    assert seqs.distinct().count() == details.count()
