@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.relational import q
+from lakeworks.session import shared_root
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -87,15 +88,22 @@ def pivot_counts(
 def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     """Equal-width bins between the minimum and maximum; the maximum falls in the last bin.
 
-    Columns ``bin``, ``lo``, ``hi``, ``count``; empty bins are present with count 0. The bounds come
-    from a one-row aggregate, so the join that attaches them moves no data."""
+    Columns ``bin``, ``lo``, ``hi``, ``count``; empty bins are present with count 0. Rows are first
+    counted per distinct value (one scan, partial aggregation); bounds and bins are computed from
+    that much smaller table, whose shuffle both branches reuse."""
     if bins < 1:
         raise ValueError("bins must be at least 1")
     x = q(col).cast("double")
-    bounds = df.agg(F.min(x).alias("lo0"), F.max(x).alias("hi0")).withColumn(
+    # Checkpointed (to the shared checkpoint folder): the input is read once, and the bounds and
+    # the binning both read this much smaller table.
+    shared_root(df.sparkSession)
+    per_value = (
+        df.select(x.alias("x")).filter(F.col("x").isNotNull()).groupBy("x").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    )
+    bounds = per_value.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")).withColumn(
         "width", (F.col("hi0") - F.col("lo0")) / F.lit(float(bins))
     )
-    vals = df.select(x.alias("x")).filter(F.col("x").isNotNull()).crossJoin(F.broadcast(bounds))
+    vals = per_value.crossJoin(F.broadcast(bounds))
     guess = F.floor((F.col("x") - F.col("lo0")) / F.col("width"))
     lower = F.col("lo0") + guess * F.col("width")
     upper = F.col("lo0") + (guess + 1) * F.col("width")
@@ -105,8 +113,8 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
         .when(F.col("x") >= upper, guess + 1)
         .otherwise(guess)
     )
-    binned = vals.select(F.least(F.greatest(exact, F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    binned = vals.select(F.least(F.greatest(exact, F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin"), "n")
+    counts = binned.groupBy("bin").agg(F.sum("n").alias("count"))
     spark = df.sparkSession
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
     return (
@@ -122,7 +130,8 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
 
 def exact_percentiles(df: DataFrame, col: str, by: Sequence[str], probs: Sequence[float], alias: str = "pcts") -> DataFrame:
     """Exact percentiles by linear interpolation at 0-based position ``p*(n-1)``, per group, with
-    ``n``, ``min`` and ``max``; a null group key is its own group.
+    ``n`` (non-null values), ``min``, ``max`` and ``rows`` (all rows); a null group key is its own
+    group.
 
     No group is ever held by one task: values are counted per (group, value), range-partitioned
     on (group, value) so a large group spans many partitions, prefix-summed inside each partition,
@@ -132,11 +141,12 @@ def exact_percentiles(df: DataFrame, col: str, by: Sequence[str], probs: Sequenc
 
     probs = [float(p) for p in probs]
     group = F.struct(*[q(b).alias(b) for b in by]) if by else F.struct(F.lit(0).alias("_all"))
-    freq = (
-        df.filter(q(col).isNotNull())
-        .groupBy(group.alias("_g"), q(col).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    # Checkpointed (to the shared checkpoint folder): the input is read once; every later branch
+    # reads the (group, value) frequencies instead.
+    shared_root(df.sparkSession)
+    every = df.groupBy(group.alias("_g"), q(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    rows = every.groupBy("_g").agg(F.sum("_n").alias("rows"))
+    freq = every.filter(F.col("_v").isNotNull())
     ranged = freq.repartitionByRange("_g", "_v").withColumn("_pid", F.spark_partition_id())
     within = Window.partitionBy("_pid", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_cum_local", F.sum("_n").over(within))
@@ -171,23 +181,22 @@ def exact_percentiles(df: DataFrame, col: str, by: Sequence[str], probs: Sequenc
         "_g", "_i", (F.col("_v_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_v_hi") - F.col("_v_lo"))).alias("_x")
     )
     packed = values.groupBy("_g").agg(F.sort_array(F.collect_list(F.struct("_i", "_x"))).alias("_xs"))
-    out = groups.join(packed, "_g").select(
+    out = rows.join(groups, "_g", "left").join(packed, "_g", "left").select(
         *[F.col("_g").getField(b).alias(b) for b in by],
         F.transform("_xs", lambda s: s["_x"]).alias(alias),
-        "n",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         "min",
         "max",
+        F.col("rows").cast("long").alias("rows"),
     )
     return out
 
 
 def box_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
-    """Count, extremes and quartiles per group; a null group key is its own group."""
+    """Row count, extremes and quartiles per group; a null group key is its own group."""
     stats = exact_percentiles(df, col, by, [0.25, 0.5, 0.75])
-    counts = df.groupBy(*[q(b) for b in by]).agg(F.count(F.lit(1)).alias("rows"))
-    joined = counts.join(stats.drop("n"), [counts[b].eqNullSafe(stats[b]) for b in by], "left")
-    return joined.select(
-        *[counts[b] for b in by],
+    return stats.select(
+        *[q(b) for b in by],
         F.col("rows").alias("n"),
         F.col("min"),
         F.col("pcts")[0].alias("q1"),
