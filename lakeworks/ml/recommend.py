@@ -76,6 +76,6 @@ def holdout_error(model: ALSModel, train: DataFrame, test: DataFrame) -> DataFra
 def export_factors(model: ALSModel, root: str) -> tuple[str, str]:
     """Save user and movie factors as Parquet tables; return their paths."""
     users, items = f"{root}/user_factors", f"{root}/movie_factors"
-    model.userFactors.write.mode("overwrite").parquet(users)
-    model.itemFactors.write.mode("overwrite").parquet(items)
+    model.userFactors.write.mode("errorifexists").parquet(users)
+    model.itemFactors.write.mode("errorifexists").parquet(items)
     return users, items

@@ -65,7 +65,7 @@ def people_dedupe(spark: SparkSession, folder: str, expected_rows: int | None =
     base = run_folder(spark, "people")
     write_people_text(load_table(spark, folder, "people"), f"{base}/text")
     unique = dedupe_people(read_people_text(spark, f"{base}/text"))
-    unique.repartition(output_files).write.mode("overwrite").parquet(f"{base}/people")
+    unique.repartition(output_files).write.mode("errorifexists").parquet(f"{base}/people")
     result = spark.read.schema(PEOPLE_SCHEMA).parquet(f"{base}/people")
     if expected_rows is not None:
         report = check_results(result, {"row_count": F.count(F.lit(1))}, {"row_count": expected_rows})

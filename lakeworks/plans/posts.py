@@ -63,7 +63,7 @@ def post_preparation(spark: SparkSession, folder: str, tag: str = DEFAULT_TAG) -
     use_utc(spark)
     prepared = prepare_posts(load_table(spark, folder, "posts"), tag)
     bus = f"{run_folder(spark, 'post_events')}/events"
-    to_envelopes(prepared).write.mode("overwrite").parquet(bus)
+    to_envelopes(prepared).write.mode("errorifexists").parquet(bus)
     return prepared
 
 
@@ -98,7 +98,7 @@ def post_sentiment_trend(spark: SparkSession, folder: str, lexicon: Mapping[str,
     use_utc(spark)
     base = run_folder(spark, "post_sentiment")
     prepared = prepare_posts(load_table(spark, folder, "posts"))
-    to_envelopes(prepared).write.mode("overwrite").parquet(f"{base}/events")
+    to_envelopes(prepared).write.mode("errorifexists").parquet(f"{base}/events")
     stream = decode_prepared(stream_files(spark, f"{base}/events", "parquet", msg.ENVELOPE_SCHEMA, max_files=4))
     q = sinks.to_summary(sentiment_trend(stream, lexicon), f"{base}/trend", f"{base}/_checkpoint")
     sinks.run(q)

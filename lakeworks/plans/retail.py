@@ -111,7 +111,7 @@ def pseudonym_map(lines: DataFrame, path: str) -> DataFrame:
     """A random version-4 UUID per distinct non-null customer id, written once to ``path`` and
     read back, so every later use sees the same keys (``uuid()`` draws anew on every evaluation)."""
     ids = lines.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    ids.select("customer_id", F.expr("uuid()").alias("customer_key")).write.mode("overwrite").parquet(path)
+    ids.select("customer_id", F.expr("uuid()").alias("customer_key")).write.mode("errorifexists").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 
@@ -276,7 +276,7 @@ def retail_partitioned_table(spark: SparkSession, folder: str, database: str = "
     named database, and select everything from it by name."""
     lines = load_table(spark, folder, "invoice_lines")
     path = f"{run_folder(spark, 'retail_by_country')}/invoice_lines"
-    lines.hint("rebalance", "country").write.mode("overwrite").partitionBy("country").parquet(path)
+    lines.hint("rebalance", "country").write.mode("errorifexists").partitionBy("country").parquet(path)
     db = catalog.create_database(spark, database)
     ddl = ", ".join(f"`{n}` {t}" for n, t in lines.dtypes)
     name = catalog.register_table(spark, f"`{db}`.`invoice_lines`", path, partition_by=["country"], schema_ddl=ddl)

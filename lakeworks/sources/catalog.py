@@ -24,8 +24,19 @@ def create_database(spark: SparkSession, name: str, use: bool = False) -> str:
 
 
 def drop_database(spark: SparkSession, name: str) -> None:
-    """Drop a database and its tables; external tables keep their files."""
-    spark.sql(f"DROP DATABASE IF EXISTS `{safe_name(name)}` CASCADE")
+    """Drop a database whose tables are all external (their files stay); a database holding a
+    managed table is refused, since dropping it would delete that table's files."""
+    db = safe_name(name)
+    if not spark.catalog.databaseExists(db):
+        return
+    tables = spark.catalog.listTables(db)
+    managed = [t.name for t in tables if t.tableType == "MANAGED"]
+    if managed:
+        raise ValueError(f"database {db} holds managed tables {managed}; drop them explicitly")
+    for t in tables:
+        if not t.isTemporary:
+            spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{t.name}`")
+    spark.sql(f"DROP DATABASE IF EXISTS `{db}`")
 
 
 def register_table(
@@ -43,7 +54,7 @@ def register_table(
     return name
 
 
-def save_table(df: DataFrame, name: str, path: str | None = None, mode: str = "overwrite") -> None:
+def save_table(df: DataFrame, name: str, path: str | None = None, mode: str = "errorifexists") -> None:
     """A managed table, or an external one stored at ``path``."""
     writer = df.write.mode(mode)
     if path:

@@ -64,7 +64,7 @@ def write_delimited(
     sep: str = ",",
     null_value: str = "",
     codec: str | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Delimited text with a header; fields holding the separator, a quote or a line break are
     quoted and inner quotes doubled; spaces are kept."""
@@ -101,7 +101,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def export_documents(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def export_documents(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON document per row, nested structs as objects, nulls left out of each document."""
     df.write.mode(mode).json(path)
 
@@ -144,7 +144,7 @@ def read_avro(spark: SparkSession, path: str, schema: T.StructType | None = None
     return _avro_try(action)
 
 
-def write_avro(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Avro files, optionally one folder per partition value."""
 
     frame = df.hint("rebalance", *partition_by) if partition_by else df
@@ -159,7 +159,7 @@ def write_avro(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_parquet(
-    df: DataFrame, path: str, mode: str = "overwrite", codec: str = "snappy", files: int | None = None
+    df: DataFrame, path: str, mode: str = "errorifexists", codec: str = "snappy", files: int | None = None
 ) -> None:
     """Parquet with a codec; ``files`` sets the exact file count by a round-robin shuffle."""
     if files is not None:
@@ -167,7 +167,7 @@ def write_parquet(
     df.write.mode(mode).option("compression", codec).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite", fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """One folder per value of the ``by`` columns, so filters on them prune whole folders.
 
     A rebalance on the partition columns gathers each value's rows into few tasks (few files per

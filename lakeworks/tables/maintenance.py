@@ -182,7 +182,8 @@ def expire_versions(
 
     Retained: the latest version and every version written within ``retain_hours``. Each keeps the
     folders from its base snapshot up to itself. A retention under 168 hours is refused unless
-    ``force``. Only folders under the table's own data folder are deleted."""
+    ``force``. Only version folders of this table that this process itself wrote are deleted;
+    anything else stays, even when no retained version needs it."""
     if retain_hours < MIN_RETAIN_HOURS and not force:
         raise ValueError(
             f"retention of {retain_hours} hours is under {MIN_RETAIN_HOURS}; pass force=True to expire anyway"
@@ -195,11 +196,7 @@ def expire_versions(
         return []
     retained = h.filter((F.col("written_at") >= F.lit(cutoff)) | (F.col("version") == latest))
     needed = retained.select(F.explode(F.sequence("base_version", "version")).alias("v")).distinct()
-    present = [
-        int(name.split("=", 1)[1])
-        for name in fs.list_names(spark, vt.data_path(root))
-        if name.startswith(f"{vt.VERSION_COL}=")
-    ]
+    present = vt.existing_versions(spark, root) & vt.written_here(root)
     keep = {int(r["v"]) for r in needed.collect()}
     doomed = sorted(v for v in present if v not in keep)
     for v in doomed:

@@ -8,9 +8,10 @@ Layout of a table rooted at ``root``::
 - An append stores only its new rows; any other write stores a full snapshot and becomes the
   *base* of later appends. Version ``v`` reads the folders ``base(v) .. v``, so a read lists only
   the folders it needs and never scans data of other versions.
-- A version is committed when its audit row is appended, after its data is written. A data folder
-  without an audit row is the remains of a failed attempt and is replaced on the next try, unless
-  the caller asks to reuse a finished folder (a stream that may already have read it).
+- A version is committed when its audit row is appended, after its data is written. Readers use
+  recorded versions only. A data folder without an audit row is the remains of a failed attempt:
+  it is left alone and the next write takes a new number, unless the caller asks to reuse a
+  finished folder (a stream that may already have read it). Existing folders are never replaced.
 - The audit row keeps the operation, row count, file count and size, the schema, the partition
   columns and the ids of the batches applied, which makes replayed batches detectable.
 - A partitioned table also takes *partition replacements*: a version that holds the complete new
@@ -53,6 +54,20 @@ HISTORY_SCHEMA = T.StructType(
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Version folders written by this process, per table root; only these may ever be deleted.
+_WRITTEN: dict[str, set[int]] = {}
+
+
+def written_here(root: str) -> set[int]:
+    """Versions of the table at ``root`` whose folders this process wrote."""
+    return set(_WRITTEN.get(root.rstrip("/"), set()))
+
+
+def existing_versions(spark: SparkSession, root: str) -> set[int]:
+    """Version numbers that have a data folder (recorded or not)."""
+    prefix = f"{VERSION_COL}="
+    return {int(n[len(prefix):]) for n in fs.list_names(spark, data_path(root)) if n.startswith(prefix)}
+
 
 class SchemaMismatch(ValueError):
     """Incoming rows do not fit the table's schema."""
@@ -187,20 +202,29 @@ def write_version(
     if replace is not None and not parts:
         raise ValueError("partition replacement needs a partitioned table")
     version = 0 if latest is None else int(latest["version"]) + 1
+    folders = existing_versions(spark, root)
+    reuse = False
+    if version in folders:
+        if reuse_committed and fs.exists(spark, f"{version_path(root, version)}/_SUCCESS"):
+            reuse = True
+        else:
+            # A folder left by an attempt that never recorded its version: keep it, write past it.
+            version = max(folders) + 1
     base = version if ((mode == "overwrite" and not replacing) or latest is None) else int(latest["base_version"])
     path = version_path(root, version)
-    if reuse_committed and fs.exists(spark, f"{path}/_SUCCESS"):
+    if reuse:
         written = _read_paths(spark, root, [path], schema, parts).count()
     else:
         # The row count is observed while writing, so no second pass over the data is needed.
         seen = Observation(f"rows_{uuid.uuid4().hex}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
         written = int(seen.get["rows"])
+        _WRITTEN.setdefault(root.rstrip("/"), set()).add(version)
     previous = int(latest["row_count"]) if (latest is not None and mode == "append") else 0
     if replacing:
         replaced_rows = read_version(spark, root).filter(partition_predicate(parts, replace)).count()
@@ -263,18 +287,13 @@ def _partition_value(rel: str) -> tuple:
     return tuple(out)
 
 
-def _assembled_paths(spark: SparkSession, root: str, base: int, v: int, parts: Sequence[str]) -> list[str]:
-    """Partition folders that make up version ``v`` when replacements happened since its base."""
-    rows = (
-        history(spark, root)
-        .filter((F.col("version") >= base) & (F.col("version") <= v))
-        .select("version", "replaced")
-        .collect()
-    )
-    replaced = {int(r["version"]): r["replaced"] for r in rows}
+def _assembled_paths(
+    spark: SparkSession, root: str, versions: Sequence[int], replaced: dict, parts: Sequence[str]
+) -> list[str]:
+    """Partition folders that make up a version when replacements happened since its base."""
     chosen: dict[tuple, list[str]] = {}
     depth = "/".join(["*"] * len(parts))
-    for i in range(base, v + 1):
+    for i in versions:
         vpath = version_path(root, i)
         found = [p for p in fs.glob_dirs(spark, f"{vpath}/{depth}") if "=" in p.rsplit("/", 1)[-1]]
         if replaced.get(i) is not None:
@@ -300,19 +319,25 @@ def read_version(
         raise ValueError(f"{root} has no version {version if version is not None else '(empty table)'}")
     v, base = int(info["version"]), int(info["base_version"])
     parts = list(info["partition_by"] or [])
-    present = set(fs.list_names(spark, data_path(root)))
-    missing = [i for i in range(base, v + 1) if f"{VERSION_COL}={i}" not in present]
+    recorded = (
+        history(spark, root)
+        .filter((F.col("version") >= base) & (F.col("version") <= v))
+        .select("version", "replaced")
+        .collect()
+    )
+    versions = sorted(int(r["version"]) for r in recorded)
+    present = existing_versions(spark, root)
+    missing = [i for i in versions if i not in present]
     if missing:
         raise ValueError(f"version {v} of {root} needs expired data: version folder {missing[0]}")
     schema = table_schema(info)
-    if parts and v > base and history(spark, root).filter(
-        (F.col("version") > base) & (F.col("version") <= v) & F.col("replaced").isNotNull()
-    ).limit(1).count():
-        paths = _assembled_paths(spark, root, base, v, parts)
+    replaced = {int(r["version"]): r["replaced"] for r in recorded}
+    if parts and any(replaced[i] is not None for i in versions if i > base):
+        paths = _assembled_paths(spark, root, versions, replaced, parts)
         if not paths:
             return spark.createDataFrame([], schema)
     else:
-        paths = [version_path(root, i) for i in range(base, v + 1)]
+        paths = [version_path(root, i) for i in versions]
     return _read_paths(spark, root, paths, schema, parts)
 
 

@@ -142,3 +142,16 @@ def test_merge_partitions_equals_full_upsert(spark):
     assert vt.history(spark, root).orderBy("version").collect()[-1].row_count == want.count()
     touched = vt.history(spark, root).orderBy("version").collect()[-1].replaced
     assert sorted(touched, key=str) == sorted([["c0"], ["c2"], ["c3"], [None]], key=str)
+
+
+def test_orphan_folders_are_kept_and_never_read(spark):
+    root = run_folder(spark, "t_orphan")
+    vt.write_version(spark.createDataFrame([(1, "DE", 1.0)], SCHEMA), root)
+    # A folder as a failed earlier attempt would leave it: data written, version never recorded.
+    spark.createDataFrame([(99, "XX", 9.0)], SCHEMA).write.parquet(vt.version_path(root, 1))
+    assert vt.write_version(spark.createDataFrame([(2, "FR", 2.0)], SCHEMA), root, "append") == 2
+    assert sorted_rows(vt.read_version(spark, root)) == [(1, "DE", 1.0), (2, "FR", 2.0)]
+    later = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(days=30)
+    vt.write_version(spark.createDataFrame([(3, "FR", 3.0)], SCHEMA), root)
+    assert mt.expire_versions(spark, root, now=later) == [0, 2]
+    assert fs.exists(spark, vt.version_path(root, 1))
