@@ -138,3 +138,27 @@ def test_publish_from_a_stream_decodes_back(spark, sf):
     assert back.exceptAll(details).count() == 0 and details.exceptAll(back).count() == 0
     seqs = spark.read.parquet(f"{base}/bus").select("sequence_number")
     assert seqs.distinct().count() == details.count()
+
+
+def test_upsert_replay_and_summary_replacement(spark):
+    from lakeworks.tables.merge import merge_partitions
+
+    base = run_folder(spark, "t_upsert_replay")
+    root = f"{base}/table"
+    schema = "k string, v long, b int"
+    vt.write_version(spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], schema), root, partition_by=["b"])
+    batch = spark.createDataFrame([("a", 10, 0), ("c", 30, 1)], schema)
+    v1 = merge_partitions(spark, root, batch, ["k"], partitions_follow_key=True, batch_ids=["q#0"])
+    v2 = merge_partitions(spark, root, batch, ["k"], partitions_follow_key=True, batch_ids=["q#0"])
+    assert v1 == v2 == 1
+    assert sorted(tuple(r) for r in vt.read_version(spark, root).collect()) == [("a", 10, 0), ("b", 2, 1), ("c", 30, 1)]
+
+    src = f"{base}/events"
+    for i in range(3):
+        spark.createDataFrame([("x", i)], "k string, n long").coalesce(1).write.parquet(f"{src}/p{i}")
+        time.sleep(1.1)
+    stream = spark.readStream.schema("k string, n long").option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    q = sinks.to_summary(stream.groupBy("k").agg(F.count("*").alias("c")), f"{base}/summary", f"{base}/ckpt")
+    sinks.run(q)
+    assert [tuple(r) for r in vt.read_version(spark, f"{base}/summary").collect()] == [("x", 3)]
+    assert vt.history(spark, f"{base}/summary").count() == len(sinks.progress(q)) == 3
