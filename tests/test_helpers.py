@@ -37,3 +37,15 @@ def test_query_path_and_stream_sql(spark, sf):
     got = {r.n_regionkey: r.n for r in spark.table("t_nation_counts").collect()}
     want = {r.n_regionkey: r["count"] for r in spark.read.parquet(f"{sf}/nation.parquet").groupBy("n_regionkey").count().collect()}
     assert got == want
+
+
+def test_command_line_runner_writes_a_new_folder(spark, sf):
+    import pytest
+
+    from lakeworks.plans.__main__ import main
+
+    out = f"{run_folder(spark, 't_runner')}/top"
+    main(["pages.top_articles", sf, out, "--param", "project=de", "--param", "k=3"])
+    assert [r["rank"] for r in spark.read.parquet(out).orderBy("rank").collect()] == [1, 2, 3]
+    with pytest.raises(Exception):
+        main(["pages.top_articles", sf, out])
