@@ -92,14 +92,50 @@ def history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_path(root))
 
 
+# Audit rows per table root, with the audit files they were read from. A cheap listing of the
+# audit folder validates the entry on every use, so another writer's commit is always seen; this
+# process's own commits update the entry in place.
+_AUDIT: dict[str, tuple[frozenset, list[Row]]] = {}
+
+
+def _audit_files(spark: SparkSession, root: str) -> frozenset:
+    return frozenset(n for n in fs.list_names(spark, history_path(root)) if n.endswith(".parquet"))
+
+
+def audit_rows(spark: SparkSession, root: str) -> list[Row]:
+    """All audit rows of a table, oldest first (one small read when the audit folder changed)."""
+    key = root.rstrip("/")
+    files = _audit_files(spark, root)
+    cached = _AUDIT.get(key)
+    if cached is not None and cached[0] == files:
+        return cached[1]
+    rows = sorted(history(spark, root).collect(), key=lambda r: r["version"]) if files else []
+    _AUDIT[key] = (files, rows)
+    return rows
+
+
+def _remember(spark: SparkSession, root: str, before: frozenset, rows: list[Row], added: Row) -> None:
+    after = _audit_files(spark, root)
+    if len(after - before) == 1 and before <= after:
+        _AUDIT[root.rstrip("/")] = (after, rows + [added])
+    else:
+        _AUDIT.pop(root.rstrip("/"), None)
+
+
 def version_info(spark: SparkSession, root: str, version: int | None = None) -> Row | None:
     """The audit row of ``version`` (latest when None); None for an empty table."""
-    h = history(spark, root)
+    rows = audit_rows(spark, root)
+    if not rows:
+        return None
     if version is None:
-        rows = h.orderBy(F.col("version").desc()).limit(1).collect()
-    else:
-        rows = h.filter(F.col("version") == int(version)).limit(1).collect()
-    return rows[0] if rows else None
+        return rows[-1]
+    return next((r for r in rows if r["version"] == int(version)), None)
+
+
+def is_applied(spark: SparkSession, root: str, batch_ids: Sequence[str]) -> bool:
+    """Whether any of ``batch_ids`` is recorded in the table's audit rows."""
+    wanted = set(batch_ids)
+    return any(wanted & set(r["batch_ids"] or []) for r in audit_rows(spark, root))
 
 
 def version_at(spark: SparkSession, root: str, timestamp) -> int:
@@ -122,21 +158,13 @@ def applied_batches(spark: SparkSession, root: str, batch_ids: Sequence[str]) ->
 
 
 def _latest_and_applied(spark: SparkSession, root: str, batch_ids: Sequence[str]) -> tuple[Row | None, int | None]:
-    """The latest audit row and the version that already recorded any of ``batch_ids``, from one
-    small query over the audit table."""
-    if not fs.exists(spark, history_path(root)):
+    """The latest audit row and the version that already recorded any of ``batch_ids``."""
+    rows = audit_rows(spark, root)
+    if not rows:
         return None, None
-    h = history(spark, root)
-    latest = h.orderBy(F.col("version").desc()).limit(1).withColumn("_kind", F.lit("latest"))
-    picked = latest
-    if batch_ids:
-        ids = F.array(*[F.lit(b) for b in batch_ids])
-        hit = h.filter(F.arrays_overlap(F.col("batch_ids"), ids)).orderBy("version").limit(1).withColumn("_kind", F.lit("hit"))
-        picked = latest.unionByName(hit)
-    rows = picked.collect()
-    info = next((r for r in rows if r["_kind"] == "latest"), None)
-    done = next((int(r["version"]) for r in rows if r["_kind"] == "hit"), None)
-    return info, done
+    wanted = set(batch_ids)
+    done = next((int(r["version"]) for r in rows if wanted & set(r["batch_ids"] or [])), None)
+    return rows[-1], done
 
 
 def table_schema(info: Row) -> T.StructType:
@@ -243,7 +271,10 @@ def write_version(
         bytes=size,
         replaced=[list(v) for v in replace] if replacing else None,
     )
+    before = _audit_files(spark, root)
+    known = audit_rows(spark, root)
     spark.createDataFrame([audit], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(history_path(root))
+    _remember(spark, root, before, known, audit)
     return version
 
 
@@ -319,12 +350,7 @@ def read_version(
         raise ValueError(f"{root} has no version {version if version is not None else '(empty table)'}")
     v, base = int(info["version"]), int(info["base_version"])
     parts = list(info["partition_by"] or [])
-    recorded = (
-        history(spark, root)
-        .filter((F.col("version") >= base) & (F.col("version") <= v))
-        .select("version", "replaced")
-        .collect()
-    )
+    recorded = [r for r in audit_rows(spark, root) if base <= int(r["version"]) <= v]
     versions = sorted(int(r["version"]) for r in recorded)
     present = existing_versions(spark, root)
     missing = [i for i in versions if i not in present]
