@@ -165,3 +165,17 @@ def test_partition_counts_include_empty(spark):
     df = spark.range(3).repartition(6)
     got = partition_counts(df).collect()
     assert len(got) == 6 and sum(r.rows for r in got) == 3
+
+
+def test_lookup_broadcasts_only_under_the_size_limit(spark, sf):
+    facts = spark.read.parquet(f"{sf}/activity.parquet").select(F.col("geolocation.country").alias("country"))
+    dim = spark.read.parquet(f"{sf}/countries.parquet").select(F.col("country_name").alias("country"), "alpha3")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = lookup(facts, dim, "country")._jdf.queryExecution().executedPlan().toString()
+        capped = lookup(facts, dim, "country", broadcast_limit=1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in capped and "SortMergeJoin" in capped
