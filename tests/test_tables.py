@@ -155,3 +155,17 @@ def test_orphan_folders_are_kept_and_never_read(spark):
     vt.write_version(spark.createDataFrame([(3, "FR", 3.0)], SCHEMA), root)
     assert mt.expire_versions(spark, root, now=later) == [0, 2]
     assert fs.exists(spark, vt.version_path(root, 1))
+
+
+def test_time_travel_reads_only_the_needed_folders(spark):
+    root = run_folder(spark, "t_prune")
+    df = spark.createDataFrame([(1, "DE", 1.0), (2, "FR", 2.0)], SCHEMA)
+    vt.write_version(df, root, partition_by=["country"])
+    vt.write_version(df, root, "append")
+    vt.write_version(df, root)
+    assert all("/_version=0/" in f for f in vt.read_version(spark, root, 0).inputFiles())
+    assert {f.split("/_version=")[1].split("/")[0] for f in vt.read_version(spark, root, 1).inputFiles()} == {"0", "1"}
+    assert all("/_version=2/" in f for f in vt.read_version(spark, root).inputFiles())
+    one = vt.read_version(spark, root).filter(F.col("country") == "DE")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(country" in plan and "(country" in plan and "= DE)" in plan
