@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeworks.llm import mixing, quality, token_counts, token_files
+from lakeworks.llm import contamination, mixing, quality, repeats, token_counts, token_files
 from lakeworks.session import load_table, run_folder
 
 #: Vocabulary of the token files and counts, and the id that ends each document there.
@@ -14,6 +15,21 @@ END_TOKEN = 1
 MAX_REPEATS = 2.0
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in phrases of the benchmark, and of which items."""
+    report = contamination.leak_report(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.length)
+    return report.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which to read all documents so that small sources weigh more than their size."""
     return mixing.mixing_order(load_table(spark, folder, "documents"), max_repeats=MAX_REPEATS)
@@ -31,6 +47,12 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(files)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document when passages that an earlier document has are removed."""
+    cut = repeats.remove_repeats(load_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, from a cache that this job starts empty."""
     cache = run_folder(spark, "token-counts")
