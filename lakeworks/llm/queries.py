@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import contamination, mixing, quality, repeats, token_counts, token_files
+from lakeworks.llm import contamination, mixing, quality, repeats, scoring, token_counts, token_files
 from lakeworks.session import load_table, run_folder
 
 #: Vocabulary of the token files and counts, and the id that ends each document there.
@@ -47,6 +47,12 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(files)
 
 
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better a model of the documents labelled good predicts each document than one of all documents."""
+    good = load_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return scoring.loss_differences(load_table(spark, folder, "documents"), good)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document when passages that an earlier document has are removed."""
     cut = repeats.remove_repeats(load_table(spark, folder, "documents"))
