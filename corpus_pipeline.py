@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeworks.llm import mixing, quality, queries, token_counts, token_files
+from lakeworks.llm import contamination, mixing, near_duplicates, quality, queries, token_counts, token_files
 from lakeworks.session import load_table, run_folder
 
 
@@ -12,6 +12,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.keep_good_documents(docs)
 
 
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def documents_without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return contamination.remove_leaks(docs, load_table(spark, sf_dir, "benchmark"))
+
+
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, max_repeats=queries.MAX_REPEATS)
 
@@ -21,7 +29,13 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return token_files.read_token_files(files)
 
 
-STAGES = [("quality rules", good_documents), ("mixing sources to target weights", weighted_sources), ("token-ID output", tokens)]
+STAGES = [
+    ("quality rules", good_documents),
+    ("MinHash near-dedup", distinct_documents),
+    ("benchmark decontamination", documents_without_leaks),
+    ("mixing sources to target weights", weighted_sources),
+    ("token-ID / binary output", tokens),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import contamination, mixing, quality, repeats, scoring, token_counts, token_files
+from lakeworks.llm import contamination, lines, mixing, near_duplicates, quality, repeats, scoring, token_counts, token_files
 from lakeworks.session import load_table, run_folder
 
 #: Vocabulary of the token files and counts, and the id that ends each document there.
@@ -30,6 +30,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of each document, on pairs of words; the smallest id of a group is kept."""
+    rule = near_duplicates.Similarity(words=2)
+    groups = near_duplicates.near_duplicate_groups(load_table(spark, folder, "documents"), rule)
+    return groups.withColumn("kept", F.expr("doc_id = component_id"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that an earlier line of the corpus is equal to, or within a few edits of."""
+    return lines.repeated_lines(load_table(spark, folder, "documents"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which to read all documents so that small sources weigh more than their size."""
     return mixing.mixing_order(load_table(spark, folder, "documents"), max_repeats=MAX_REPEATS)
