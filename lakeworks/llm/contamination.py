@@ -207,7 +207,8 @@ def leak_report(documents: DataFrame, benchmark: DataFrame, id_column: str = "do
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents without the words that benchmark phrases cover; every other character and column stays."""
     at = documents.columns.index(text_column)
-    found = _searched(documents.toDF(*[f"_{k}" for k in range(len(documents.columns))]), benchmark, at)
+    names, schema = documents.columns, documents.schema
+    found = _searched(documents.toDF(*[f"_{k}" for k in range(len(names))]), benchmark, at)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, at):
@@ -224,9 +225,9 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, text_column: str =
                         done = int(ends[word + span["length"] - 1] - offsets[k])
                     texts[k] = b"".join([*parts, raw[done:]]).decode()
             kept[at] = pa.array(texts, kept[at].type)
-            yield pa.RecordBatch.from_arrays(kept, names=documents.columns)
+            yield pa.RecordBatch.from_arrays(kept, names=names)
 
-    return found.mapInArrow(cut, documents.schema)
+    return found.mapInArrow(cut, schema)
 
 
 def _spans(hit: np.ndarray) -> list[dict[str, int]]:
