@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from lakeworks.llm.arrays import mix, ranges
+from lakeworks.llm.arrays import mix
 
 GRAM = 20
 
@@ -23,18 +23,20 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return mix(mix(eight[:n], eight[8 : n + 8]), last)
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last stretch of each segment, as start positions in ``data``, and its anchor's hash.
+def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last stretch of each segment, as start positions in ``data``, its anchor's position and hash.
 
     No stretch crosses from one text into the next, so texts shorter than ``size`` have none.
     """
-    none = np.empty(0, np.int64)
     if len(data) < size:
-        return none, none, np.empty(0, np.uint64)
+        none = np.empty(0, np.int64)
+        return none, none, none, np.empty(0, np.uint64)
     hashes = gram_hashes(data)
     width = size - GRAM + 1
+    # The position in the low bits makes the first of equal grams the smallest, and tells where it is.
+    low = np.uint64((1 << len(data).bit_length()) - 1)
+    least, span = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1
     # The smallest of each window, by minima over windows of doubled width.
-    least, span = hashes, 1
     while 2 * span <= width:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     rest = width - span
@@ -49,7 +51,5 @@ def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     new |= np.append(False, ~inside[:-2])
     starts = np.flatnonzero(new & inside[:-1])
     stops = np.flatnonzero(inside[:-1] & (np.append(new[1:], True) | ~inside[1:]))
-    # A run that repeats one gram, such as a row of dashes, is cut into segments of the usual length.
-    pieces = (stops - starts) // width + 1
-    starts = np.repeat(starts, pieces) + width * ranges(np.zeros(len(pieces), np.int64), pieces)
-    return starts, np.minimum(starts + width - 1, np.repeat(stops, pieces)), least[starts]
+    anchors = (least[starts] & low).astype(np.int64)
+    return starts, stops, anchors, hashes[anchors]

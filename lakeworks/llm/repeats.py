@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.anchors import GRAM, segments
-from lakeworks.llm.arrays import blocks, groups_of, hash_spans, mix, order_of, ranges, utf8
-from lakeworks.llm.exchange import by_bucket, packed, shard_count, shard_of, unpacked
+from lakeworks.llm.arrays import blocks, groups_of, hash_spans, mix, ranges, utf8
+from lakeworks.llm.exchange import by_bucket, packed, shard_count, shard_of, table_of, unpacked
 
 #: Bytes of the shortest passage that counts. A segment has at most 32 stretches up to this length.
 PASSAGE_BYTES = 50
@@ -31,33 +31,25 @@ NO_ID = 2**63 - 1
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of a text in order; its last symbol is smaller than any other."""
     n = len(symbols)
-    rank = symbols.astype(np.int64)
-    bits, length = 9, 1
-    while length < 4:  # pack a few symbols into the first key
-        rank = (rank << (bits * length)) | np.append(rank[length:], np.zeros(length, np.int64))
+    rank, bits, length = symbols.astype(np.uint64), max(1, int(symbols.max()).bit_length()), 1
+    while 2 * length * bits <= 64:  # the first key packs as many symbols as fit
+        rank = (rank << np.uint64(bits * length)) | np.append(rank[length:], np.zeros(min(length, n), np.uint64))[:n]
         length *= 2
     order = np.argsort(rank, kind="stable")
+    key, at = rank[order], np.arange(n)
+    rank = np.empty(n, np.int64)
     while True:
-        ranked = rank[order]
-        new = np.ones(n, bool)
-        new[1:] = ranked[1:] != ranked[:-1]
-        start = np.flatnonzero(new)[np.cumsum(new) - 1]
-        rank = np.empty(n, np.int64)
-        rank[order] = start
-        tied = ~(new & np.append(new[1:], True))
-        if not tied.any():
+        # ``at`` are the places in the order that are still open, ``key`` tells their suffixes apart.
+        new = np.ones(len(at), bool)
+        new[1:] = key[1:] != key[:-1]
+        rank[order[at]] = at[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        at = at[~(new & np.append(new[1:], True))]
+        if not len(at):
             return order
-        at = np.flatnonzero(tied)
         rows = order[at]
-        after = np.where(rows + length < n, rank[np.minimum(rows + length, n - 1)] + 1, 0)
-        key = (rank[rows] << 31) | after
+        key = (rank[rows] << 31) | np.where(rows + length < n, rank[np.minimum(rows + length, n - 1)] + 1, 0)
         by = np.argsort(key, kind="stable")
-        order[at] = rows[by]
-        # Ranks for the next round: the old group and what followed.
-        sub = key[by]
-        fresh = np.ones(len(sub), bool)
-        fresh[1:] = sub[1:] != sub[:-1]
-        rank[rows[by]] = at[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+        order[at], key = rows[by], key[by]
         length *= 2
 
 
@@ -68,64 +60,71 @@ def merged_intervals(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
     of the interval each lies in: suffixes in one interval have a common prefix of ``depth`` symbols.
     """
     symbols = np.concatenate(transforms)
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    rows = np.arange(len(symbols))
-    interval = np.zeros(len(symbols), np.int64)
-    merged = source
+    longer, start = np.empty(len(symbols), np.int32), 0  # the row of the suffix with one more symbol in front
+    for transform in transforms:
+        longer[start + np.argsort(transform, kind="stable")] = np.arange(start, start + len(transform), dtype=np.int32)
+        start += len(transform)
+    rows = np.arange(len(symbols), dtype=np.int32)
+    interval = np.zeros(len(symbols), np.int32)
     for _ in range(depth):
-        # The symbol before each suffix, in merged order, brings the suffixes one symbol longer into order.
-        found = symbols[rows]
-        order = np.argsort(found, kind="stable")
-        merged = merged[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (found[order][1:] != found[order][:-1]) | (interval[order][1:] != interval[order][:-1])
-        interval = np.cumsum(new) - 1
-        # Within a transform, rows keep their order.
-        rows[np.argsort(merged, kind="stable")] = np.arange(len(rows))
+        # Sorting by the symbol in front, and only by it, orders the suffixes by one symbol more.
+        front = symbols[rows]
+        order = np.argsort(front, kind="stable")
+        front, interval, rows = front[order], interval[order], longer[rows[order]]
+        new = (front[1:] != front[:-1]) | (interval[1:] != interval[:-1])
+        interval[0] = 0
+        np.cumsum(new, out=interval[1:])
     return rows, interval
 
 
-def repeated_stretches(texts: pa.Array, docs: np.ndarray, size: int = PASSAGE_BYTES) -> np.ndarray:
+def repeated_stretches(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, size: int = PASSAGE_BYTES) -> np.ndarray:
     """For each segment, a bit for each of its stretches of ``size`` bytes that a smaller document has too."""
-    data, offsets = utf8_bytes(texts)
     lengths = np.diff(offsets)
     masks = np.zeros(len(lengths), np.uint32)
     if not len(lengths):
         return masks
-    cuts = np.unique(np.searchsorted(offsets, np.arange(0, offsets[-1], RUN_BYTES)))
+    starts = np.searchsorted(offsets[:-1], np.arange(0, offsets[-1], RUN_BYTES))
+    cuts = starts[np.append(True, starts[1:] != starts[:-1])].tolist()
+    kind = np.uint8 if data.max() < 254 else np.uint16  # UTF-8 leaves room for two more symbols
     transforms, position, owner = [], [], []
-    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(lengths)], strict=True):
+    for a, b in zip(cuts, [*cuts[1:], len(lengths)], strict=True):
         # Each segment ends with symbol 1 and the run with symbol 0; bytes come after both.
         size_of = lengths[a:b] + 1
-        text = np.ones(int(size_of.sum()) + 1, np.uint16)
+        text = np.ones(int(size_of.sum()) + 1, kind)
         ends = np.cumsum(size_of)
-        text[ranges(ends - size_of, lengths[a:b])] = data[offsets[a] : offsets[b]].astype(np.uint16) + 2
+        text[ranges(ends - size_of, lengths[a:b])] = data[offsets[a] : offsets[b]].astype(kind) + kind(2)
         text[-1] = 0
         order = suffix_order(text)
         transforms.append(text[order - 1])
-        segment = np.append(np.repeat(np.arange(b - a), size_of), b - a - 1)
-        owner.append(segment[order] + a)
-        position.append(order - (ends - size_of)[segment[order]])
+        segment = np.append(np.repeat(np.arange(b - a), size_of), b - a - 1)[order]
+        owner.append((segment + a).astype(np.int32))
+        position.append((order - (ends - size_of)[segment]).astype(np.int32))
     rows, interval = merged_intervals(transforms, size)
     owner, position = np.concatenate(owner)[rows], np.concatenate(position)[rows]
-    whole = position + size <= lengths[owner]
-    first = np.full(int(interval[-1]) + 1, NO_ID, np.int64)
-    np.minimum.at(first, interval[whole], docs[owner[whole]])
-    hit = np.flatnonzero(whole)[first[interval[whole]] < docs[owner[whole]]]
-    np.bitwise_or.at(masks, owner[hit], np.uint32(1) << position[hit].astype(np.uint32))
+    whole = np.flatnonzero(position + size <= lengths[owner])
+    interval, owner, position = interval[whole], owner[whole], position[whole]
+    if len(whole):
+        new = np.append(True, interval[1:] != interval[:-1])
+        first = np.minimum.reduceat(docs[owner], np.flatnonzero(new))[np.cumsum(new) - 1]
+        hit = first < docs[owner]
+        np.bitwise_or.at(masks, owner[hit], np.uint32(1) << position[hit].astype(np.uint32))
     return masks
 
 
-def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and offsets of a binary column without nulls."""
-    column = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).cast(pa.large_binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return data, offsets - offsets[0]
+def _shared_context(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Segments that have enough bytes in common with another, before or after their anchor, to share a stretch."""
+    spare = PASSAGE_BYTES - GRAM
+    shared = np.zeros(len(starts), bool)
+    for a, b in ((at - spare // 2, at), (at + GRAM, at + GRAM + spare - spare // 2 + 1)):
+        rows = np.flatnonzero((a >= starts) & (b <= ends))
+        if len(rows):
+            group, _ = groups_of(mix(hash_spans(data, a[rows], b[rows]), anchor[rows]))
+            shared[rows[np.bincount(group)[group] > 1]] = True
+    return shared
 
 
-def _found(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Block by block: ids, bytes and offsets of the texts, and first stretch, last stretch and anchor of the segments."""
+def _found(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Block by block: ids, bytes and offsets of the texts, and first stretch, last stretch, anchor's place and anchor of the segments."""
     for block in blocks(table.to_batches(), "text", 1 << 20):
         ids = block.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
         data, offsets = utf8(block.column("text"))
@@ -135,7 +134,7 @@ def _found(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 def _shared_anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct anchors of a shard, sorted, and whether each occurs in documents of different ids."""
     anchors, docs = [], []
-    for ids, _, offsets, first, _, anchor in _found(table):
+    for ids, _, offsets, first, _, _, anchor in _found(table):
         anchors.append(anchor)
         docs.append(ids[np.searchsorted(offsets, first, "right") - 1])
     anchor, doc = np.concatenate([np.empty(0, np.uint64), *anchors]), np.concatenate([np.empty(0, np.int64), *docs])
@@ -161,8 +160,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     def send(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         anchors, shared = _shared_anchors(table)
         rows = [(b, packed(anchors[at]), np.packbits(shared[at]).tobytes()) for b, at in by_bucket(anchors, shards)]
-        bucket, keys, flags = zip(*rows) if rows else ((), (), ())
-        return pa.table({"bucket": pa.array(bucket, pa.int32()), "shard": pa.array([key[0].as_py()] * len(rows), pa.int32()), "keys": pa.array(keys, pa.binary()), "flags": pa.array(flags, pa.binary())})
+        return table_of(_ANCHORS, [(b, key[0].as_py(), keys, flags) for b, keys, flags in rows])
 
     def answer(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         keys = [unpacked(raw) for raw in table["keys"].to_pylist()]
@@ -180,40 +178,36 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         repeated = np.zeros(len(anchors) + 1, bool)
         for b, at in by_bucket(anchors, shards):
             repeated[at] = np.unpackbits(np.frombuffer(reply[b], np.uint8), count=len(at)).astype(bool)
-        out = []
-        for ids, data, offsets, first, last, anchor in _found(table):
+        found = []
+        for ids, data, offsets, first, last, place, anchor in _found(table):
             at = np.flatnonzero(repeated[np.searchsorted(anchors, anchor)])
-            if not len(at):
-                continue
-            first, last, anchor = first[at], last[at], anchor[at]
-            ends = last + PASSAGE_BYTES
-            digest = mix(hash_spans(data, first, ends), anchor)
-            doc = ids[np.searchsorted(offsets, first, "right") - 1]
-            order = order_of(digest)
-            starts = np.flatnonzero(np.append(True, digest[order][1:] != digest[order][:-1]))
-            one = order[starts]
-            lengths = ends[one] - first[one]
-            body = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(one), [None, pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)), pa.py_buffer(data[ranges(first[one], lengths)])])
-            out.append(pa.table({"bucket": (anchor[one] % np.uint64(shards)).astype(np.int32), "shard": np.full(len(one), key[0].as_py(), np.int32), "anchor": anchor[one].view(np.int64), "digest": digest[one].view(np.int64), "doc": np.minimum.reduceat(doc[order], starts), "segment": body.cast(pa.binary())}))
-        return pa.concat_tables(out) if out else _SEGMENTS.empty_table()
+            found.append(_distinct(anchor[at], ids[np.searchsorted(offsets, first[at], "right") - 1], place[at] - first[at], data, first[at], last[at] + PASSAGE_BYTES))
+        found = _distinct(*_joined(found))
+        bucket = (found[0] % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+        rows = [(int(bucket[at[0]]), key[0].as_py(), *_packed_segments(at, *found)) for at in np.split(order, cuts) if len(at)]
+        return table_of(_SEGMENTS, rows)
 
-    gathered = sharded.cogroup(answers.groupBy("shard")).applyInArrow(gather, "bucket int, shard int, anchor long, digest long, doc long, segment binary")
+    gathered = sharded.cogroup(answers.groupBy("shard")).applyInArrow(gather, "bucket int, shard int, anchors binary, docs binary, places binary, lengths binary, bytes binary")
 
     def settle(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        digest, doc, anchor = table["digest"].to_numpy(), table["doc"].to_numpy(), table["anchor"].to_numpy()
-        group, sample = groups_of(digest.view(np.uint64))
+        sent = [_unpacked_segments(*(table[name][k].as_py() for name in _SEGMENTS.names[2:])) for k in range(table.num_rows)]
+        sizes = [len(s[0]) for s in sent]
+        anchor, doc, place, data, starts, ends = _joined(sent)
+        digest = mix(hash_spans(data, starts, ends), anchor)
+        group, sample = groups_of(digest)
         first = np.full(len(sample), NO_ID, np.int64)
         np.minimum.at(first, group, doc)
-        by_anchor, _ = groups_of(anchor[sample].view(np.uint64))
-        several = np.flatnonzero((np.bincount(by_anchor) > 1)[by_anchor])  # one segment alone repeats as a whole
+        # A segment that is alone with its anchor repeats as a whole or not at all.
+        a, b = starts[sample], ends[sample]
+        several = np.flatnonzero(_shared_context(data, a, b, a + place[sample], anchor[sample]))
+        a, lengths = a[several], b[several] - a[several]
         masks = np.zeros(len(sample), np.uint32)
-        masks[several] = repeated_stretches(table["segment"].take(pa.array(sample[several])), first[several])
-        shard = table["shard"].to_numpy()
-        order = np.argsort(shard, kind="stable")
-        cuts = np.flatnonzero(np.diff(shard[order])) + 1
-        rows = [(int(shard[at[0]]), digest[at].tobytes(), first[group[at]].tobytes(), masks[group[at]].tobytes()) for at in np.split(order, cuts)]
-        return pa.table(dict(zip(("shard", "digests", "firsts", "masks"), (pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))))))
+        masks[several] = repeated_stretches(data[ranges(a, lengths)], np.concatenate([[0], np.cumsum(lengths)]), first[several])
+        parts = np.split(np.arange(len(group)), np.cumsum(sizes)[:-1])
+        rows = [(shard, digest[at].tobytes(), first[group[at]].tobytes(), masks[group[at]].tobytes()) for shard, at in zip(table["shard"].to_pylist(), parts, strict=True)]
+        return table_of(_SETTLED, rows)
 
     settled = gathered.groupBy("bucket").applyInArrow(settle, "shard int, digests binary, firsts binary, masks binary")
 
@@ -223,7 +217,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         order = np.argsort(digests)
         digests, firsts, masks = np.append(digests[order], np.uint64(0)), np.append(firsts[order], NO_ID), np.append(masks[order], np.uint32(0))
         rows = []
-        for ids, data, offsets, first, last, anchor in _found(table):
+        for ids, data, offsets, first, last, _, anchor in _found(table):
             digest = mix(hash_spans(data, first, last + PASSAGE_BYTES), anchor)
             at = np.searchsorted(digests[:-1], digest)
             known = np.flatnonzero(digests[at] == digest) if len(digests) > 1 else np.empty(0, np.int64)
@@ -239,10 +233,39 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
                 gone = removed[a:b]
                 spans = int(gone[:1].sum()) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
                 rows.append((None if ids[k] == NO_ID else int(ids[k]), b - a, int(gone.sum()), spans, data[a:b][~gone].tobytes()))
-        return pa.table(dict(zip(_RESULT.names, (pa.array(c, t) for c, t in zip(zip(*rows), _RESULT.types))))) if rows else _RESULT.empty_table()
+        return table_of(_RESULT, rows)
 
     return sharded.cogroup(settled.groupBy("shard")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-_SEGMENTS = pa.schema({"bucket": pa.int32(), "shard": pa.int32(), "anchor": pa.int64(), "digest": pa.int64(), "doc": pa.int64(), "segment": pa.binary()})
+def _distinct(anchor: np.ndarray, doc: np.ndarray, place: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct segments, each with its smallest document and with its bytes copied out of ``data``."""
+    group, sample = groups_of(mix(hash_spans(data, starts, ends), anchor))
+    first = np.full(len(sample), NO_ID, np.int64)
+    np.minimum.at(first, group, doc)
+    lengths = ends[sample] - starts[sample]
+    after = np.cumsum(lengths)
+    return anchor[sample], first, place[sample], data[ranges(starts[sample], lengths)], after - lengths, after
+
+
+def _joined(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Segments of several parts as one, with their places moved along."""
+    moved = np.cumsum([0, *(len(p[3]) for p in parts)])
+    return (*(np.concatenate([p[k] for p in parts]) for k in range(4)), *(np.concatenate([p[k] + m for p, m in zip(parts, moved)]) for k in (4, 5)))
+
+
+def _packed_segments(at: np.ndarray, anchor: np.ndarray, doc: np.ndarray, place: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, ...]:
+    lengths = ends[at] - starts[at]
+    return anchor[at].tobytes(), doc[at].tobytes(), place[at].astype(np.uint8).tobytes(), lengths.astype(np.uint8).tobytes(), data[ranges(starts[at], lengths)].tobytes()
+
+
+def _unpacked_segments(anchors: bytes, docs: bytes, places: bytes, lengths: bytes, data: bytes) -> tuple[np.ndarray, ...]:
+    after = np.cumsum(np.frombuffer(lengths, np.uint8), dtype=np.int64)
+    starts = np.append(0, after[:-1])
+    return np.frombuffer(anchors, np.uint64), np.frombuffer(docs, np.int64), np.frombuffer(places, np.uint8).astype(np.int64), np.frombuffer(data, np.uint8), starts, after
+
+
+_ANCHORS = pa.schema({"bucket": pa.int32(), "shard": pa.int32(), "keys": pa.binary(), "flags": pa.binary()})
+_SEGMENTS = pa.schema({"bucket": pa.int32(), "shard": pa.int32(), "anchors": pa.binary(), "docs": pa.binary(), "places": pa.binary(), "lengths": pa.binary(), "bytes": pa.binary()})
+_SETTLED = pa.schema({"shard": pa.int32(), "digests": pa.binary(), "firsts": pa.binary(), "masks": pa.binary()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()})

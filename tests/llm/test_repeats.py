@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pyarrow as pa
 
 from lakeworks.llm.repeats import merged_intervals, remove_repeats, repeated_stretches, suffix_order
 
@@ -46,10 +45,12 @@ def test_suffixes_and_merged_intervals():
 
 def test_stretches_of_segments():
     rng = random.Random(4)
-    core = bytes(rng.randrange(256) for _ in range(60))
-    segments = [core, core[:55], b"x" + core[:54], core[5:], core[11:] + b"yy"]
-    masks = repeated_stretches(pa.array(segments, pa.binary()), np.array([3, 1, 2, 9, 5]))
-    assert [bin(m) for m in masks] == ["0b111111", "0b0", "0b111110", "0b111111", "0b0"]
+    for top in (120, 256):
+        core = bytes(rng.randrange(top) for _ in range(60))
+        segments = [core, core[:55], b"x" + core[:54], core[5:], core[11:] + b"yy"]
+        offsets = np.cumsum([0, *map(len, segments)])
+        masks = repeated_stretches(np.frombuffer(b"".join(segments), np.uint8), offsets, np.array([3, 1, 2, 9, 5]))
+        assert [bin(m) for m in masks] == ["0b111111", "0b0", "0b111110", "0b111111", "0b0"]
 
 
 def test_removal_equals_a_plain_search(spark):
