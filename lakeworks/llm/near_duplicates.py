@@ -6,7 +6,9 @@ sets are similar enough is bounded, and a pair is dropped once it falls below th
 compared on the full sets.
 
 Links are looked for between texts that are not yet connected. First each text is compared with the first text of its
-bands, which joins a large group at the cost of one comparison each; then every candidate pair across groups is.
+bands, which joins most of a large group at the cost of one comparison each. Texts with the same first text form a family;
+the rest of a family is compared in one place, so its pairs are never written out. Last come the candidate pairs
+across families.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrays import LOWER, NOT_SPACE, blocks, hash_spans, mix, utf8, words
+from lakeworks.llm.arrays import LOWER, NOT_SPACE, blocks, groups_of, hash_spans, mix, ranges, utf8, words
 from lakeworks.llm.components import connected_components
 from lakeworks.session import run_folder
 
 BATCH = 25
+#: Texts of a family that are compared in one task; a larger family is split, and its parts meet in pairs.
+FAMILY_PART = 4000
 
 
 @dataclass(frozen=True)
@@ -115,6 +119,33 @@ def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return bool(common) and 100 * common >= percent * (len(left) + len(right) - common)
 
 
+def _family_links(table: pa.Table, rule: Similarity) -> pa.Table:
+    """Links that connect the groups in a family, each found on signatures and then on full sets."""
+    ids, group = table["id"].to_numpy(), table["component"].to_numpy().copy()
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(ids), -1)
+    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    after = np.cumsum(sizes)
+    number, distinct = groups_of(np.concatenate(sets))
+    held, found = np.zeros(len(distinct), bool), []
+    largest = np.bincount(np.unique(group, return_inverse=True)[1]).argmax()
+    for row in np.flatnonzero(group != np.unique(group)[largest]).tolist():
+        others = np.flatnonzero(group != group[row])
+        others = others[may_be_similar(np.broadcast_to(signatures[row], (len(others), signatures.shape[1])), signatures[others], rule)]
+        if not len(others):
+            continue
+        own = number[after[row] - sizes[row] : after[row]]
+        held[own] = True
+        theirs = sizes[others]
+        common = np.add.reduceat(held[number[ranges(after[others] - theirs, theirs)]], np.cumsum(theirs) - theirs, dtype=np.int64)
+        held[own] = False
+        for near in others[100 * common >= rule.percent * (theirs + sizes[row] - common)].tolist():
+            if group[near] != group[row]:  # not connected by a link just found
+                found.append((ids[row], ids[near]))
+                group[group == group[near]] = group[row]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
 def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: the size of its set, and the smallest id that links lead to, its own included.
 
@@ -181,11 +212,29 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity(),
     stars = banded.where("id <> first").groupBy("id").agg(F.min("first").alias("b")).select(F.col("id").alias("a"), "b")
     links = linked(stars, "star-links")
     groups = stored(connected_components(links), "star-groups")
-    placed = banded.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    placed = stored(placed.join(mixed, "band", "left_semi"), "open-bands")
-    other = placed.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    pairs = placed.withColumnRenamed("id", "a").join(other, "band").where("component < component_b").select("a", "b").distinct()
+
+    families = stored(banded.groupBy("id").agg(F.min("first").alias("family")), "families")
+    members = families.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
+    sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    parts = sizes.where("low < high").select("family", F.ceil(F.col("n") / FAMILY_PART).cast("int").alias("parts"))
+    # Of a family in several parts, each part meets each other one and itself.
+    own, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = members.join(parts, "family").select("id", "family", "component", own.alias("part"), other.alias("other"))
+    meeting = dealt.select("id", "family", "component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _family_links(table, rule)
+
+    inside = stored(meeting.join(sides, "id").groupBy("family", "p", "q").applyInArrow(compare, "a long, b long"), "family-links")
+    links = links.unionByName(inside)
+    groups = stored(connected_components(links), "family-groups")
+
+    placed = banded.join(families, "id").join(groups, "id", "left").select("band", "id", "family", F.coalesce("component", "id").alias("component"))
+    open_bands = placed.groupBy("band").agg(*[f(c).alias(f"{n}_{c}") for c in ("component", "family") for n, f in (("low", F.min), ("high", F.max))])
+    open_bands = open_bands.where("low_component < high_component AND low_family < high_family").select("band")
+    placed = stored(placed.join(open_bands, "band", "left_semi"), "open-bands")
+    other = placed.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("family").alias("family_b"))
+    pairs = placed.withColumnRenamed("id", "a").join(other, "band").where("component < component_b AND family <> family_b").select("a", "b").distinct()
     links = links.unionByName(linked(pairs, "cross-links")).unionByName(copies)
     groups = connected_components(links).withColumnRenamed("id", "node")
     result = signed.join(groups, signed.id == groups.node, "left")

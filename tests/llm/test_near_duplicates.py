@@ -30,8 +30,9 @@ def edited(rng: random.Random, words: list[str], share: float) -> list[str]:
     return [w if rng.random() > share else f"x{rng.randrange(10**6)}" for w in words]
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_groups_equal_all_pairs(spark, size):
+@pytest.mark.parametrize(("size", "part"), [(2, 4000), (5, 3)])
+def test_groups_equal_all_pairs(spark, monkeypatch, size, part):
+    monkeypatch.setattr("lakeworks.llm.near_duplicates.FAMILY_PART", part)
     rng = random.Random(size)
     texts: list[str | None] = [None, "", "  ", "one", "ONE", "one two", "one  Two", "é é"]
     for share in (0.0, 0.01, 0.03, 0.05, 0.08):
