@@ -34,6 +34,10 @@ ORDER_MESSAGE_SCHEMA = T.StructType(
 )
 
 
+#: The JSON values that a field of a type takes.
+_JSON_KINDS = {T.StringType: "^STRING", **dict.fromkeys((T.IntegerType, T.LongType, T.FloatType, T.DoubleType), "^(BIGINT|DECIMAL|DOUBLE)")}
+
+
 def body_text(col: str | Column = "body") -> Column:
     """Binary body decoded as UTF-8 text."""
     c = F.col(col) if isinstance(col, str) else col
@@ -44,13 +48,20 @@ def parse_json(col: str | Column, schema: T.StructType | str) -> Column:
     """JSON text to a struct. A field that is missing or of another type is null; text that is not
     a JSON object gives a struct of nulls. Extra fields are ignored."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, schema, {"mode": "PERMISSIVE"})
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    parsed, strict = F.from_json(c, schema, {"mode": "PERMISSIVE"}), F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    # The lenient parser also takes numbers as text and text as numbers, and skips what follows the object; in brackets
+    # that makes the text invalid or a list of two.
+    kind = lambda name: F.schema_of_variant(F.try_variant_get(strict, f"$[0]['{name}']", "variant"))
+    alone = F.try_variant_get(strict, "$[1]", "variant").isNull()
+    fits = lambda f: alone & kind(f.name).rlike(_JSON_KINDS.get(type(f.dataType), ""))
+    return F.struct(*[F.when(fits(f), parsed[f.name]).alias(f.name) for f in schema.fields])
 
 
 def to_json_body(df: DataFrame, cols: list[str] | None = None) -> Column:
     """Each row (or the listed columns) serialised as one JSON text; timestamps as ISO-8601."""
     names = cols or df.columns
-    return F.to_json(F.struct(*[F.col(f"`{n}`") for n in names]))
+    return F.to_json(F.struct(*[F.col(f"`{n}`") for n in names]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
 def decode_messages(df: DataFrame, schema: T.StructType, prefix: str = "") -> DataFrame:

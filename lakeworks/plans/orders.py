@@ -15,7 +15,7 @@ from lakeworks.operators.checks import check_schema
 from lakeworks.session import load_table, run_folder, use_utc
 from lakeworks.sources import files, jdbc
 from lakeworks.streaming import sinks
-from lakeworks.streaming.sources import stream_capture
+from lakeworks.streaming.sources import stream_capture, table_pattern
 from lakeworks.tables import versioned as vt
 
 # Column contract of the enriched orders table, in order.
@@ -183,7 +183,7 @@ def order_line_upsert_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _capture_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
-    return stream_capture(spark, folder, fmt="parquet", max_files=max_files, glob="order_capture.parquet")
+    return stream_capture(spark, table_pattern(folder, "order_capture"), fmt="parquet", max_files=max_files)
 
 
 def order_capture_archive(spark: SparkSession, folder: str) -> DataFrame:

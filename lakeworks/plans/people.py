@@ -49,14 +49,18 @@ def dedupe_people(people: DataFrame) -> DataFrame:
     return picked.select(*[F.col("_row").getField(c).alias(c) for c in people.columns])
 
 
+#: Stands for a missing value in the text file, where an empty text is another thing.
+NO_VALUE = "\\N"
+
+
 def write_people_text(people: DataFrame, path: str) -> None:
     """The personnel file as colon-separated text with a header."""
-    files.write_delimited(people, path, sep=":", null_value="")
+    files.write_delimited(people, path, sep=":", null_value=NO_VALUE)
 
 
 def read_people_text(spark: SparkSession, path: str) -> DataFrame:
     """Colon-separated personnel text with a header and the declared column types."""
-    return files.read_delimited(spark, path, schema=PEOPLE_SCHEMA, sep=":", null_value="")
+    return files.read_delimited(spark, path, schema=PEOPLE_SCHEMA, sep=":", null_value=NO_VALUE)
 
 
 def people_dedupe(spark: SparkSession, folder: str, expected_rows: int | None = None, output_files: int = 8) -> DataFrame:

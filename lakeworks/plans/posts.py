@@ -16,7 +16,7 @@ from lakeworks.functions.time import format_time, parse_post_time
 from lakeworks.plans.orders import to_envelopes
 from lakeworks.session import load_table, run_folder, use_utc
 from lakeworks.streaming import sinks
-from lakeworks.streaming.sources import stream_files
+from lakeworks.streaming.sources import stream_files, table_pattern
 from lakeworks.tables import versioned as vt
 
 POST_SCHEMA = T.StructType(
@@ -107,7 +107,7 @@ def post_sentiment_trend(spark: SparkSession, folder: str, lexicon: Mapping[str,
 
 def post_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
     """The delivered posts as a stream with the declared schema."""
-    return stream_files(spark, folder, "parquet", POST_SCHEMA, max_files=max_files, glob="posts.parquet")
+    return stream_files(spark, table_pattern(folder, "posts"), "parquet", POST_SCHEMA, max_files=max_files)
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:

@@ -303,17 +303,23 @@ def fold_increments(spark: SparkSession, lines_root: str, counts_root: str, incr
     The file names are recorded in the audit rows of both versions, so re-running with the same
     files changes nothing. All pending files fold in one merge (counts add, so one merge equals one
     per file) and the counts table is rewritten once."""
-    applied = vt.history(spark, counts_root).select(F.explode("batch_ids").alias("tag"))
+    lines, line_tags = _pending(spark, lines_root, increments)
+    if line_tags:
+        vt.write_version(lines, lines_root, "append", operation="APPEND", batch_ids=line_tags)
+    counted, tags = _pending(spark, counts_root, increments)
+    if tags:
+        merged = changes.merge_additive(vt.read_version(spark, counts_root), line_counts(counted), COUNT_KEYS, ["total_orders"])
+        vt.write_version(merged, counts_root, "overwrite", operation="MERGE", batch_ids=tags)
+    return sorted({*line_tags, *tags})
+
+
+def _pending(spark: SparkSession, root: str, increments: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Rows of the files that this table has not taken yet, and their tags; a run that stopped between
+    two tables leaves them with different files to take."""
+    applied = vt.history(spark, root).select(F.explode("batch_ids").alias("tag"))
     tagged = increments.withColumn("_tag", F.concat(F.lit("file:"), F.col("source_file")))
     pending = tagged.join(applied, tagged["_tag"] == applied["tag"], "left_anti").drop("_tag")
-    tags = [f"file:{r['source_file']}" for r in pending.select("source_file").distinct().collect()]
-    if not tags:
-        return []
-    tags.sort()
-    vt.write_version(pending, lines_root, "append", operation="APPEND", batch_ids=tags)
-    merged = changes.merge_additive(vt.read_version(spark, counts_root), line_counts(pending), COUNT_KEYS, ["total_orders"])
-    vt.write_version(merged, counts_root, "overwrite", operation="MERGE", batch_ids=tags)
-    return tags
+    return pending, sorted(f"file:{r['source_file']}" for r in pending.select("source_file").distinct().collect())
 
 
 def customer_order_counts(spark: SparkSession, folder: str) -> DataFrame:

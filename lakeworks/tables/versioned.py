@@ -233,7 +233,7 @@ def write_version(
     folders = existing_versions(spark, root)
     reuse = False
     if version in folders:
-        if reuse_committed and fs.exists(spark, f"{version_path(root, version)}/_SUCCESS"):
+        if reuse_committed and _claimed_by(spark, root, version, batch_ids or []) and fs.exists(spark, f"{version_path(root, version)}/_SUCCESS"):
             reuse = True
         else:
             # A folder left by an attempt that never recorded its version: keep it, write past it.
@@ -243,6 +243,9 @@ def write_version(
     if reuse:
         written = _read_paths(spark, root, [path], schema, parts).count()
     else:
+        if reuse_committed:
+            claim = spark.createDataFrame([(list(batch_ids or []),)], "batch_ids array<string>")
+            claim.coalesce(1).write.mode("append").parquet(_claim_path(root, version))
         # The row count is observed while writing, so no second pass over the data is needed.
         seen = Observation(f"rows_{uuid.uuid4().hex}")
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -263,7 +266,7 @@ def write_version(
         operation=operation or ("APPEND" if mode == "append" else "WRITE"),
         base_version=base,
         row_count=previous + written,
-        written_at=_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+        written_at=_dt.datetime.now(),  # without a zone, Spark takes local time
         batch_ids=list(batch_ids or []),
         schema_json=schema.json(),
         partition_by=parts,
@@ -278,6 +281,19 @@ def write_version(
     return version
 
 
+def _claim_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/claims/{version}"
+
+
+def _claimed_by(spark: SparkSession, root: str, version: int, batch_ids: Sequence[str]) -> bool:
+    """Whether an unrecorded version folder was written for these very batches, and no others."""
+    path = _claim_path(root, version)
+    if not batch_ids or not fs.exists(spark, path):
+        return False
+    claims = spark.read.schema("batch_ids array<string>").parquet(path)
+    return [list(r["batch_ids"]) for r in claims.limit(2).collect()] == [list(batch_ids)]
+
+
 def _read_paths(
     spark: SparkSession, root: str, paths: list[str], schema: T.StructType, parts: Sequence[str]
 ) -> DataFrame:
