@@ -16,7 +16,7 @@ import numpy as np
 from lakeworks.llm.arrays import LOWER, NOT_SPACE, groups_of, hash_spans, ranges, words
 
 #: Pieces that a worker remembers; beyond that it starts afresh, which changes speed alone.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 300_000
 
 _CODES = np.arange(256)
 _LETTER = (_CODES | 0x20 >= 0x61) & (_CODES | 0x20 <= 0x7A)
