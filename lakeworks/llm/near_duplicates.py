@@ -7,8 +7,8 @@ compared on the full sets.
 
 Links are looked for between texts that are not yet connected. First each text is compared with the first text of its
 bands, which joins most of a large group at the cost of one comparison each. Texts with the same first text form a family;
-the rest of a family is compared in one place, so its pairs are never written out. Last come the candidate pairs
-across families.
+the rest of a family is compared in one place, so its pairs are never written out. Last come the bands that still hold
+several families and groups, compared in the same way.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from lakeworks.llm.components import connected_components
 from lakeworks.session import run_folder
 
 BATCH = 25
-#: Texts of a family that are compared in one task; a larger family is split, and its parts meet in pairs.
-FAMILY_PART = 4000
+#: Texts, and shingles in them, that are compared in one task; a larger family or band is split, and its parts meet in pairs.
+PART_TEXTS = 4000
+PART_SHINGLES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -119,9 +120,12 @@ def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return bool(common) and 100 * common >= percent * (len(left) + len(right) - common)
 
 
-def _family_links(table: pa.Table, rule: Similarity) -> pa.Table:
-    """Links that connect the groups in a family, each found on signatures and then on full sets."""
-    ids, group = table["id"].to_numpy(), table["component"].to_numpy().copy()
+def _links_within(table: pa.Table, rule: Similarity) -> pa.Table:
+    """Links that connect the groups in a table, each found on signatures and then on full sets.
+
+    Texts with an equal ``met`` have been compared before.
+    """
+    ids, group, met = table["id"].to_numpy(), table["component"].to_numpy().copy(), table["met"].to_numpy()
     signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(ids), -1)
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
@@ -130,7 +134,7 @@ def _family_links(table: pa.Table, rule: Similarity) -> pa.Table:
     held, found = np.zeros(len(distinct), bool), []
     largest = np.bincount(np.unique(group, return_inverse=True)[1]).argmax()
     for row in np.flatnonzero(group != np.unique(group)[largest]).tolist():
-        others = np.flatnonzero(group != group[row])
+        others = np.flatnonzero((group != group[row]) & (met != met[row]))
         others = others[may_be_similar(np.broadcast_to(signatures[row], (len(others), signatures.shape[1])), signatures[others], rule)]
         if not len(others):
             continue
@@ -193,8 +197,9 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity(),
             found = [s.tobytes() for s in _sets(block, 1, rule.words)]
             yield pa.RecordBatch.from_arrays([block.column(0), pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in found], pa.binary()), pa.array(found, pa.binary())], names=["id", "digest", "shingles"])
 
+    size = (F.octet_length("shingles") / 8).cast("long").alias("size")
     sets = texts.join(candidates, "id", "left_semi").mapInArrow(collect_sets, "id long, digest binary, shingles binary")
-    sides = stored(chosen.select("id", "digest", "signature").join(sets, ["id", "digest"]).select("id", "signature", "shingles").distinct(), "sets")
+    sides = stored(chosen.select("id", "digest", "signature").join(sets, ["id", "digest"]).select("id", "signature", "shingles", size).distinct(), "sets")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,29 +218,29 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity(),
     links = linked(stars, "star-links")
     groups = stored(connected_components(links), "star-groups")
 
-    families = stored(banded.groupBy("id").agg(F.min("first").alias("family")), "families")
-    members = families.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
-    sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    parts = sizes.where("low < high").select("family", F.ceil(F.col("n") / FAMILY_PART).cast("int").alias("parts"))
-    # Of a family in several parts, each part meets each other one and itself.
-    own, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = members.join(parts, "family").select("id", "family", "component", own.alias("part"), other.alias("other"))
-    meeting = dealt.select("id", "family", "component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
-
     def compare(table: pa.Table) -> pa.Table:
-        return _family_links(table, rule)
+        return _links_within(table, rule)
+
+    def links_within(members: DataFrame, name: str) -> DataFrame:
+        """Links between texts of different components and ``met`` that are in one ``place``."""
+        share = F.greatest(F.count("*") / PART_TEXTS, F.sum("size") / PART_SHINGLES)
+        ends = [f(c).alias(f"{n}_{c}") for c in ("component", "met") for n, f in (("low", F.min), ("high", F.max))]
+        sizes = members.join(sides.select("id", "size"), "id").groupBy("place").agg(F.ceil(share).cast("int").alias("parts"), *ends)
+        parts = sizes.where("low_component < high_component AND low_met < high_met").select("place", "parts")
+        # Of a place in several parts, each part meets each other one and itself.
+        own, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        dealt = members.join(parts, "place").select("place", "id", "component", "met", own.alias("part"), other.alias("other"))
+        meeting = dealt.select("place", "id", "component", "met", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+        return stored(meeting.join(sides, "id").groupBy("place", "p", "q").applyInArrow(compare, "a long, b long"), name)
 
-    inside = stored(meeting.join(sides, "id").groupBy("family", "p", "q").applyInArrow(compare, "a long, b long"), "family-links")
-    links = links.unionByName(inside)
+    families = stored(banded.groupBy("id").agg(F.min("first").alias("family")), "families")
+    component = F.coalesce("component", "id").alias("component")
+    members = families.join(groups, "id", "left").select(F.col("family").alias("place"), "id", component, F.col("id").alias("met"))
+    links = links.unionByName(links_within(members, "family-links"))
     groups = stored(connected_components(links), "family-groups")
 
-    placed = banded.join(families, "id").join(groups, "id", "left").select("band", "id", "family", F.coalesce("component", "id").alias("component"))
-    open_bands = placed.groupBy("band").agg(*[f(c).alias(f"{n}_{c}") for c in ("component", "family") for n, f in (("low", F.min), ("high", F.max))])
-    open_bands = open_bands.where("low_component < high_component AND low_family < high_family").select("band")
-    placed = stored(placed.join(open_bands, "band", "left_semi"), "open-bands")
-    other = placed.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("family").alias("family_b"))
-    pairs = placed.withColumnRenamed("id", "a").join(other, "band").where("component < component_b AND family <> family_b").select("a", "b").distinct()
-    links = links.unionByName(linked(pairs, "cross-links")).unionByName(copies)
+    members = banded.join(families, "id").join(groups, "id", "left").select(F.col("band").alias("place"), "id", component, F.col("family").alias("met"))
+    links = links.unionByName(links_within(stored(members, "placed"), "band-links")).unionByName(copies)
     groups = connected_components(links).withColumnRenamed("id", "node")
     result = signed.join(groups, signed.id == groups.node, "left")
     return result.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
