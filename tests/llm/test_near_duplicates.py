@@ -32,7 +32,7 @@ def edited(rng: random.Random, words: list[str], share: float) -> list[str]:
 
 @pytest.mark.parametrize(("size", "part"), [(2, 4000), (5, 3)])
 def test_groups_equal_all_pairs(spark, monkeypatch, size, part):
-    monkeypatch.setattr("lakeworks.llm.near_duplicates.FAMILY_PART", part)
+    monkeypatch.setattr("lakeworks.llm.near_duplicates.PART_TEXTS", part)
     rng = random.Random(size)
     texts: list[str | None] = [None, "", "  ", "one", "ONE", "one two", "one  Two", "é é"]
     for share in (0.0, 0.01, 0.03, 0.05, 0.08):
