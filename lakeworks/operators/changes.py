@@ -54,19 +54,16 @@ def upsert(
     s_keyed, s_null = split_null_keys(source, keys)
     t, s = t_keyed.alias("t"), s_keyed.alias("s")
     cond = [F.col(f"t.`{k}`") == F.col(f"s.`{k}`") for k in keys]
-    matched = t.join(s, cond, "inner")
-    if when_matched is None:
-        updated = matched.select(*[F.col(f"s.`{c}`").alias(c) for c in target.columns])
-    else:
-        updated = matched.select(
-            *[F.when(when_matched, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in target.columns]
-        )
-    kept = t_keyed.join(s_keyed.select(*[q(k) for k in keys]), keys, "left_anti")
+    changed = F.col(f"s.`{keys[0]}`").isNotNull()
+    if when_matched is not None:
+        changed = changed & when_matched
+    updated = t.join(s, cond, "left").select(
+        *[F.when(changed, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in target.columns]
+    )
     inserted = s_keyed.join(t_keyed.select(*[q(k) for k in keys]), keys, "left_anti")
     cols = [q(c) for c in target.columns]
     return (
         updated.select(*cols)
-        .unionByName(kept.select(*cols))
         .unionByName(inserted.select(*cols))
         .unionByName(t_null.select(*cols))
         .unionByName(s_null.select(*cols))
@@ -83,19 +80,18 @@ def merge_additive(target: DataFrame, source: DataFrame, keys: Sequence[str], me
     s_keyed, s_null = split_null_keys(source, keys)
     t, s = t_keyed.alias("t"), s_keyed.alias("s")
     cond = [F.col(f"t.`{k}`") == F.col(f"s.`{k}`") for k in keys]
-    out = []
+    matched, out = F.col(f"s.`{keys[0]}`").isNotNull(), []
     for c in target.columns:
         if c in measures:
-            out.append((F.col(f"t.`{c}`") + F.col(f"s.`{c}`")).cast(target.schema[c].dataType).alias(c))
+            total = (F.col(f"t.`{c}`") + F.col(f"s.`{c}`")).cast(target.schema[c].dataType)
+            out.append(F.when(matched, total).otherwise(F.col(f"t.`{c}`")).alias(c))
         else:
             out.append(F.col(f"t.`{c}`").alias(c))
-    updated = t.join(s, cond, "inner").select(*out)
-    kept = t_keyed.join(s_keyed.select(*[q(k) for k in keys]), keys, "left_anti")
+    updated = t.join(s, cond, "left").select(*out)
     inserted = s_keyed.join(t_keyed.select(*[q(k) for k in keys]), keys, "left_anti")
     cols = [q(c) for c in target.columns]
     return (
         updated.select(*cols)
-        .unionByName(kept.select(*cols))
         .unionByName(inserted.select(*cols))
         .unionByName(t_null.select(*cols))
         .unionByName(s_null.select(*cols))
