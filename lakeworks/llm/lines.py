@@ -2,8 +2,9 @@
 
 Lines within ``EDITS`` edits of each other have an equal segment when one of them is cut into one segment more than that.
 Each line is indexed by its own segments and looked up by the substrings that could be a segment of a line of the same
-length or a little shorter; where such a substring may start depends on both lengths and on the segment. What
-meets is compared by a banded edit distance that keeps all cells of a row in a few bits.
+length or a little shorter; where such a substring may start depends on both lengths and on the segment. Where two
+lines meet, the join itself first compares which characters each has an odd number of, so lines that share a segment
+but differ in a word make no pair. What is left is compared by a banded edit distance that keeps all cells of a row in a few bits.
 """
 
 from __future__ import annotations
@@ -50,6 +51,15 @@ def probe_keys(line: Column, edits: int = EDITS) -> Column:
     return F.array_compact(F.array(*keys))
 
 
+def odd_characters(line: Column) -> Column:
+    """A bit for each of 64 classes of characters, set where the line has an odd number of them.
+
+    An edit replaces one character at most, so it changes two bits at most.
+    """
+    bit = lambda character: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character))
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, character: bits.bitwiseXOR(bit(character)))
+
+
 def within_edits(left: Column, right: Column, edits: int = EDITS) -> Column:
     """Whether the edit distance of two texts is at most ``edits``.
 
@@ -93,12 +103,12 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, id_column: str = "d
 
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     lines = documents.select(F.col(f"`{id_column}`").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    long = lines.where(F.char_length("line") >= LEAST_CHARACTERS).select("line", F.xxhash64("line").alias("id"))
-    keyed = lambda keys, name: long.select(F.explode(keys(F.col("line"), edits)).alias("key"), F.col("id").alias(name)).distinct()
-    met = keyed(segment_keys, "a").join(keyed(probe_keys, "b"), "key").where("a <> b")
+    long = lines.where(F.char_length("line") >= LEAST_CHARACTERS).select("line", F.xxhash64("line").alias("id")).distinct()
+    texts = stored(long.withColumn("odd", odd_characters(F.col("line"))), "texts")
+    keyed = lambda keys, name: texts.select(F.explode(keys(F.col("line"), edits)).alias("key"), F.col("id").alias(name), F.col("odd").alias(f"odd_{name}"))
+    may_be_near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
+    met = keyed(segment_keys, "a").join(keyed(probe_keys, "b"), "key").where((F.col("a") != F.col("b")) & may_be_near)
     pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(long.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "texts")
     left, right = (texts.select(F.col("id").alias(s), F.col("line").alias(f"line_{s}")) for s in "ab")
     near = within_edits(F.col("line_a"), F.col("line_b"), edits)
     links = stored(pairs.join(left, "a").join(right, "b").where(near).select("a", "b"), "links")
