@@ -29,20 +29,19 @@ def _segment(length: Column, k: int, edits: int) -> tuple[Column, Column]:
     return short * k + before, short + F.when(longer >= edits + 1 - k, 1).otherwise(0)
 
 
-def segment_keys(line: Column, edits: int = EDITS) -> Column:
-    """One key for each segment of the line."""
-    length = F.char_length(line)
+def segment_keys(line: Column, length: Column, edits: int = EDITS) -> Column:
+    """One key for each segment of the line, given its number of characters."""
     cut = [(k, *_segment(length, k, edits)) for k in range(edits + 1)]
     return F.array(*[F.xxhash64(length, F.lit(k), F.substr(line, start + 1, size)) for k, start, size in cut])
 
 
-def probe_keys(line: Column, edits: int = EDITS) -> Column:
+def probe_keys(line: Column, length: Column, edits: int = EDITS) -> Column:
     """The keys under which lines of this length or up to ``edits`` characters less may be found.
 
     If segment k is the first that is equal, at most k edits stand before it and the others behind it, which bounds how far
     it can have moved.
     """
-    length, keys = F.char_length(line), []
+    keys = []
     for less in range(edits + 1):
         for k in range(edits + 1):
             start, size = _segment(length - less, k, edits)
@@ -104,8 +103,8 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, id_column: str = "d
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     lines = documents.select(F.col(f"`{id_column}`").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     long = lines.where(F.char_length("line") >= LEAST_CHARACTERS).select("line", F.xxhash64("line").alias("id")).distinct()
-    texts = stored(long.withColumn("odd", odd_characters(F.col("line"))), "texts")
-    keyed = lambda keys, name: texts.select(F.explode(keys(F.col("line"), edits)).alias("key"), F.col("id").alias(name), F.col("odd").alias(f"odd_{name}"))
+    texts = stored(long.select("id", "line", F.char_length("line").alias("length"), odd_characters(F.col("line")).alias("odd")), "texts")
+    keyed = lambda keys, name: texts.select(F.explode(keys(F.col("line"), F.col("length"), edits)).alias("key"), F.col("id").alias(name), F.col("odd").alias(f"odd_{name}"))
     may_be_near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
     met = keyed(segment_keys, "a").join(keyed(probe_keys, "b"), "key").where((F.col("a") != F.col("b")) & may_be_near)
     pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")

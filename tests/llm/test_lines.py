@@ -32,7 +32,7 @@ def test_distance_and_keys(spark):
     rows = [(a, changed(rng, a)) for a in base] + [("", ""), ("", "ab"), ("abc", ""), ("a", "b")]
     for edits in (1, 2, 3):
         shorter, longer = F.when(F.char_length("a") <= F.char_length("b"), F.col("a")).otherwise(F.col("b")), F.when(F.char_length("a") <= F.char_length("b"), F.col("b")).otherwise(F.col("a"))
-        meet = F.arrays_overlap(segment_keys(shorter, edits), probe_keys(longer, edits))
+        meet = F.arrays_overlap(segment_keys(shorter, F.char_length(shorter), edits), probe_keys(longer, F.char_length(longer), edits))
         found = spark.createDataFrame(rows, "a string, b string").select("a", "b", within_edits(F.col("a"), F.col("b"), edits).alias("near"), meet.alias("meet"))
         for row in found.collect():
             assert row.near == (distance(row.a, row.b) <= edits), row
