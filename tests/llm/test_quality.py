@@ -61,3 +61,15 @@ def test_clean_prose_stays_and_repeats_go(spark):
     verdicts = quality_figures(documents)
     assert sorted((r.doc_id or 0, r.kept) for r in verdicts.collect()) == [(0, True), (1, True), (1, True), (3, False), (4, False), (5, False)]
     assert keep_good_documents(documents.limit(0)).count() == 0
+
+
+def test_many_short_repeats_are_enough_to_reject(spark):
+    rng = random.Random(2)
+    made_up = lambda n: " ".join(str(rng.randrange(10**9)) for _ in range(n))
+    texts = []
+    for passages in (2, 4):  # of 50 words, each twice in 1000 words
+        twice = [made_up(50) for _ in range(passages)]
+        texts.append(" ".join([*twice, made_up(1000 - 100 * passages), *reversed(twice)]))
+    few, many = quality_figures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert (few.covered_words, few.longest_repeat, few.base_failed, few.kept) == (200, 50, False, True)
+    assert (many.covered_words, many.longest_repeat, many.base_failed, many.kept) == (400, 50, False, False)
