@@ -184,13 +184,16 @@ def watermarked_counts(silver: DataFrame, delay: str = "2 hours", size: str = "1
 
 
 def activity_watermarked_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly counts per label with a two-hour watermark, closed windows only."""
+    """Hourly counts per label with a two-hour watermark, closed windows only.
+
+    What silver holds at the start is one micro-batch: its files are in no order of time, so in
+    several batches the watermark would pass readings that were not late."""
     use_utc(spark)
     lake = Lake(spark)
     run_bronze(spark, folder, lake)
     run_silver(spark, folder, lake)
     out = f"{lake.base}/watermarked"
-    q = sinks.to_files(watermarked_counts(stream_table(spark, lake.silver, max_files=1)), out, lake.checkpoint("watermarked"))
+    q = sinks.to_files(watermarked_counts(stream_table(spark, lake.silver)), out, lake.checkpoint("watermarked"))
     sinks.run(q)
     return spark.read.schema("window_start timestamp, window_end timestamp, gt string, count long").parquet(out)
 

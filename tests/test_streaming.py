@@ -75,6 +75,24 @@ def test_watermark_emits_closed_windows_in_append_mode(spark):
     assert t0 + dt.timedelta(hours=9) not in got
 
 
+def test_closed_windows_do_not_depend_on_the_order_of_files(spark, sf):
+    base = run_folder(spark, "t_file_order")
+    readings = spark.read.parquet(f"{sf}/activity.parquet")
+    first, last = readings.agg(F.min("arrival_time"), F.max("arrival_time")).first()
+    part = F.floor((F.col("arrival_time") - first) * 6 / (last - first + 1))
+    readings.coalesce(1).write.parquet(f"{base}/one/activity.parquet")
+    for i in (3, 5, 0, 4, 2, 1):
+        readings.filter(part == i).coalesce(1).write.mode("append").parquet(f"{base}/parts/activity.parquet")
+    found = []
+    for folder in ("one", "parts"):
+        spark.read.parquet(f"{sf}/countries.parquet").write.parquet(f"{base}/{folder}/countries.parquet")
+        found.append(sorted(map(tuple, act.activity_watermarked_counts(spark, f"{base}/{folder}").collect()), key=str))
+    assert found[0] and found[0] == found[1]
+    closed = dt.datetime.fromtimestamp(last // 1000, dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(hours=2)
+    hours = act.watermarked_counts(readings.select((F.col("arrival_time") / 1000).cast("timestamp").alias("arrival_time"), "gt"))
+    assert sum(r[3] for r in found[0]) == hours.filter(F.col("window_end") <= F.lit(str(closed)).cast("timestamp")).agg(F.sum("count")).first()[0]
+
+
 def test_sorting_an_unaggregated_stream_fails(spark, sf):
     stream = act.landing_stream(spark, sf)
     with pytest.raises(AnalysisException):
