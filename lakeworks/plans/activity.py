@@ -313,9 +313,9 @@ def stream_progress_report(spark: SparkSession, folder: str, max_files: int = 8)
     lake = Lake(spark, "activity_progress")
     name = f"bronze_ingest_{uuid.uuid4().hex[:8]}"
     stream = stream_table(spark, root, max_files=max_files)
-    q = sinks.to_table(stream, lake.bronze, lake.checkpoint("bronze"), name=name)
-    sinks.run(q)
-    return sinks.progress_table(spark, [q])
+    log, checkpoint = sinks.ProgressLog(spark, name, f"{lake.base}/progress"), lake.checkpoint("bronze")
+    q = sinks.to_callback(stream, log.around(vt.stream_appender(lake.bronze, checkpoint)), checkpoint, name=name)
+    return log.finish(sinks.run(q))
 
 
 # Reference SQL (DuckDB dialect) for tests of the jobs above.

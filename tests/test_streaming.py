@@ -108,6 +108,17 @@ def test_progress_table_and_stop(spark, sf):
     assert sinks.find_query(spark, "t_progress_q") is None
 
 
+def test_progress_report_has_every_batch(spark, sf):
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, 2)
+    try:
+        rows = act.stream_progress_report(spark, sf, max_files=8).collect()
+    finally:
+        spark.conf.unset(kept)
+    assert sorted(r.batch_id for r in rows) == list(range(act.MIN_SMALL_FILES // 8))
+    assert sum(r.input_rows for r in rows) == spark.read.parquet(f"{sf}/activity.parquet").count()
+
+
 def test_json_landing_keeps_malformed_lines(spark, sf):
     base = run_folder(spark, "t_json_landing")
     rows = spark.read.parquet(f"{sf}/activity.parquet").limit(50)
