@@ -1,6 +1,7 @@
 """Lines that repeat across a corpus, also with a few characters changed, in Spark expressions only.
 
-Lines within ``EDITS`` edits of each other have an equal segment when one of them is cut into one segment more than that.
+How many edits two lines may be apart grows with the length of the shorter one, up to ``EDITS``.
+Lines within some edits of each other have an equal segment when one of them is cut into one segment more than that.
 Each line is indexed by its own segments and looked up by the substrings that could be a segment of a line of the same
 length or a little shorter; where such a substring may start depends on both lengths and on the segment. Where two
 lines meet, the join itself first compares which characters each has an odd number of, so lines that share a segment
@@ -9,6 +10,7 @@ but differ in a word make no pair. What is left is compared by a banded edit dis
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,8 @@ from lakeworks.llm.components import connected_components
 from lakeworks.session import run_folder
 
 EDITS = 2
-#: Shorter lines repeat only where they are equal: a few edits make another line of them.
-LEAST_CHARACTERS = 20
+#: A line may differ by one edit for each so many characters it has: in a short one, a few edits make another line.
+CHARACTERS_PER_EDIT = 10
 
 
 def _segment(length: Column, k: int, edits: int) -> tuple[Column, Column]:
@@ -50,6 +52,18 @@ def probe_keys(line: Column, length: Column, edits: int = EDITS) -> Column:
     return F.array_compact(F.array(*keys))
 
 
+def keys_by_length(keys: Callable[[Column, Column, int], Column], line: Column, length: Column, edits: int = EDITS, longer: bool = False) -> Column:
+    """The keys for as many edits as the length allows; ``longer`` also takes the keys of lines that are shorter by those edits."""
+    none = F.array().cast("array<bigint>")
+    found = [none]
+    for e in range(1, edits + 1):
+        fits = length >= e * CHARACTERS_PER_EDIT
+        if e < edits:
+            fits &= length < (e + 1) * CHARACTERS_PER_EDIT + (e if longer else 0)
+        found.append(F.when(fits, keys(line, length, e)).otherwise(none))
+    return F.concat(*found)
+
+
 def odd_characters(line: Column) -> Column:
     """A bit for each of 64 classes of characters, set where the line has an odd number of them.
 
@@ -90,7 +104,8 @@ def within_edits(left: Column, right: Column, edits: int = EDITS) -> Column:
 def repeated_lines(documents: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document id: its lines, and ``repeats``, those that an earlier line is equal or near to.
 
-    Lines near each other form a group, also by way of others. The first line of a group, by document id (null first) and
+    Two lines are near if they are at most ``edits`` edits apart, and at most one for every ten characters of the shorter one;
+    lines of less than ten characters must be equal. Lines near each other form a group, also by way of others. The first line of a group, by document id (null first) and
     place, stays; each other one is listed with its number, from 0, and the document and number of the first. Lines
     without a character but white space never repeat. A null text has no line with a character; rows that share an id count as one document.
     """
@@ -102,14 +117,18 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, id_column: str = "d
 
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     lines = documents.select(F.col(f"`{id_column}`").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    long = lines.where(F.char_length("line") >= LEAST_CHARACTERS).select("line", F.xxhash64("line").alias("id")).distinct()
+    long = lines.where(F.char_length("line") >= CHARACTERS_PER_EDIT).select("line", F.xxhash64("line").alias("id")).distinct()
     texts = stored(long.select("id", "line", F.char_length("line").alias("length"), odd_characters(F.col("line")).alias("odd")), "texts")
-    keyed = lambda keys, name: texts.select(F.explode(keys(F.col("line"), F.col("length"), edits)).alias("key"), F.col("id").alias(name), F.col("odd").alias(f"odd_{name}"))
-    may_be_near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
-    met = keyed(segment_keys, "a").join(keyed(probe_keys, "b"), "key").where((F.col("a") != F.col("b")) & may_be_near)
-    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    allowed = lambda length: F.least(F.floor(length / CHARACTERS_PER_EDIT), F.lit(edits)).cast("int")
+    keyed = lambda keys, name, longer, *more: texts.select(
+        F.explode(keys_by_length(keys, F.col("line"), F.col("length"), edits, longer)).alias("key"), F.col("id").alias(name), F.col("odd").alias(f"odd_{name}"), *more
+    )
+    may_be_near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * F.col("allowed")
+    shorter = keyed(segment_keys, "a", False, allowed(F.col("length")).alias("allowed"))
+    met = shorter.join(keyed(probe_keys, "b", True), "key").where((F.col("a") != F.col("b")) & may_be_near)
+    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "allowed").distinct(), "pairs")
     left, right = (texts.select(F.col("id").alias(s), F.col("line").alias(f"line_{s}")) for s in "ab")
-    near = within_edits(F.col("line_a"), F.col("line_b"), edits)
+    near = reduce(lambda rest, e: F.when(F.col("allowed") == e, within_edits(F.col("line_a"), F.col("line_b"), e)).otherwise(rest), range(1, edits + 1), F.lit(False))
     links = stored(pairs.join(left, "a").join(right, "b").where(near).select("a", "b"), "links")
 
     place = F.struct("doc_id", "line_no")

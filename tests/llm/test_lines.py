@@ -47,7 +47,8 @@ def plain_repeats(rows: list[tuple]) -> dict:
     group = {t: t for t in texts}
     for i, a in enumerate(texts):
         for b in texts[:i]:
-            if min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2:
+            most = min(2, len(a) // 10, len(b) // 10)
+            if abs(len(a) - len(b)) <= most and distance(a, b) <= most:
                 x, y = group[a], group[b]
                 group = {k: x if v == y else v for k, v in group.items()}
     first: dict = {}
@@ -64,10 +65,16 @@ def plain_repeats(rows: list[tuple]) -> dict:
 
 def test_repeats_equal_all_pairs(spark):
     rng = random.Random(3)
-    base = ["".join(rng.choice("ab ") for _ in range(rng.randrange(12, 40))) for _ in range(25)]
+    base = ["".join(rng.choice("ab ") for _ in range(rng.randrange(6, 40))) for _ in range(35)]
     rows = [(i, "\n".join(changed(rng, rng.choice(base), 2) for _ in range(rng.randrange(1, 6))), "x") for i in range(60)]
     rows += [(60, None, "x"), (61, "", "x"), (62, " \n\t\n", "x"), (None, base[0], "x"), rows[5]]
     documents = spark.createDataFrame(rows, "doc_id long, text string, repeats string")
     found = {-1 if r.doc_id is None else r.doc_id: (r.n_lines, [(x[0], -1 if x[1] is None else x[1], x[2]) for x in r.repeats]) for r in repeated_lines(documents).collect()}
     assert found == plain_repeats(rows)
     assert repeated_lines(documents.limit(0)).count() == 0
+
+
+def test_short_lines_may_differ_by_one_edit(spark):
+    texts = ["Share this article", "Share this article!", "Share that article?", "nineteen characters", "nineteen characters.", "Part 1", "Part 2"]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.repeats[0].first_doc_id for r in found if r.repeats} == {1: 0, 4: 3}
