@@ -1,0 +1,30 @@
+"""Consecutive numbers over a global order, without one task that sees all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakeworks.session import run_folder
+
+_PART_BITS = 33
+
+
+def numbered(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """The rows with a column that counts them from 0 in the given order.
+
+    The rows are stored once, dealt out by range; only the number of rows of each part is added up in one place. Rows
+    that are equal in all of ``order`` are numbered in any order. ``rows`` must not have the columns ``name`` or ``_row``.
+    """
+    folder = run_folder(rows.sparkSession, "positions")
+    # The number of the part, and below it the row's number inside the part.
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = rows.sparkSession.read.parquet(folder)
+    part = F.shiftright("_row", _PART_BITS)
+    sizes = stored.groupBy(part.alias("_part")).count()
+    before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    inside = F.col("_row").bitwiseAND(F.lit((1 << _PART_BITS) - 1))
+    return stored.join(starts, part == F.col("_part")).withColumn(name, F.col("_before") + inside).drop("_row", "_part", "_before")

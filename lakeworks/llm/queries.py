@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import contamination, lines, mixing, near_duplicates, quality, repeats, scoring, token_counts, token_files
+from lakeworks.llm import contamination, lines, mixing, near_duplicates, quality, repeats, resampling, scoring, token_counts, token_files
 from lakeworks.session import load_table, run_folder
 
 #: Vocabulary of the token files and counts, and the id that ends each document there.
@@ -75,3 +75,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, from a cache that this job starts empty."""
     cache = run_folder(spark, "token-counts")
     return token_counts.token_counts(load_table(spark, folder, "documents"), cache, token_counts.tokenizer_path(VOCABULARY))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the words of each document are those of the benchmark, and the tenth of the documents drawn by it."""
+    return resampling.resample(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
