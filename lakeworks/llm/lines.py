@@ -3,9 +3,12 @@
 How many edits two lines may be apart grows with the length of the shorter one, up to ``EDITS``.
 Lines within some edits of each other have an equal segment when one of them is cut into one segment more than that.
 Each line is indexed by its own segments and looked up by the substrings that could be a segment of a line of the same
-length or a little shorter; where such a substring may start depends on both lengths and on the segment. Where two
-lines meet, the join itself first compares which characters each has an odd number of, so lines that share a segment
-but differ in a word make no pair. What is left is compared by a banded edit distance that keeps all cells of a row in a few bits.
+length or a little shorter; where such a substring may start depends on both lengths and on the segment.
+
+Lines that meet under a key are compared with the first line of that key only, so a common phrase costs one comparison for each
+line. Then lines meet each other only where a key still holds lines of several groups. That join first compares which
+characters each has an odd number of, so lines that share a segment but differ in a word make no pair. What is left is
+compared by a banded edit distance that keeps all cells of a row in a few bits.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from lakeworks.session import run_folder
 EDITS = 2
 #: A line may differ by one edit for each so many characters it has: in a short one, a few edits make another line.
 CHARACTERS_PER_EDIT = 10
+#: The copies of a line are spread over so many tasks where they learn which is the first.
+SPREAD = 8
 
 
 def _segment(length: Column, k: int, edits: int) -> tuple[Column, Column]:
@@ -101,14 +106,51 @@ def within_edits(left: Column, right: Column, edits: int = EDITS) -> Column:
     return last.between(0, 2 * edits) & ends_there
 
 
-def repeated_lines(documents: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document id: its lines, and ``repeats``, those that an earlier line is equal or near to.
+def _allowed(length: Column, edits: int) -> Column:
+    return F.least(F.floor(length / CHARACTERS_PER_EDIT), F.lit(edits)).cast("int")
 
-    Two lines are near if they are at most ``edits`` edits apart, and at most one for every ten characters of the shorter one;
-    lines of less than ten characters must be equal. Lines near each other form a group, also by way of others. The first line of a group, by document id (null first) and
-    place, stays; each other one is listed with its number, from 0, and the document and number of the first. Lines
-    without a character but white space never repeat. A null text has no line with a character; rows that share an id count as one document.
-    """
+
+def near_line_groups(texts: DataFrame, edits: int, folder: str) -> DataFrame:
+    """The group, ``component``, of each line that is near another, for distinct lines: id, line, length."""
+    spark = texts.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    keys = lambda of, longer: F.explode(keys_by_length(of, F.col("line"), F.col("length"), edits, longer)).alias("key")
+    # Every line is also looked up by its own segments, so the first line of a key meets all others there.
+    firsts = texts.select("id", keys(segment_keys, False)).groupBy("key").agg(F.min("id").alias("first"))
+    met = stored(firsts.join(texts.select("id", keys(probe_keys, True)), "key").where("first <> id"), "met")
+    some = met.select("id").union(met.select("first")).distinct()
+    sides = stored(texts.join(some, "id").withColumn("odd", odd_characters(F.col("line"))), "sides")
+
+    def differ_little(a: str, b: str) -> Column:
+        return F.bit_count(F.col(f"odd_{a}").bitwiseXOR(F.col(f"odd_{b}"))) <= 2 * _allowed(F.least(f"length_{a}", f"length_{b}"), edits)
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return sides.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    def links(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(side("a", "line", "length", "odd"), "a").join(side("b", "line", "length", "odd"), "b").where(differ_little("a", "b"))
+        allowed = _allowed(F.least("length_a", "length_b"), edits)
+        near = reduce(lambda rest, e: F.when(allowed == e, within_edits(F.col("line_a"), F.col("line_b"), e)).otherwise(rest), range(1, edits + 1), F.lit(False))
+        return both.where(near).select("a", "b")
+
+    to_first = stored(links(met.select(F.col("first").alias("a"), F.col("id").alias("b"))), "to-first")
+    groups = stored(connected_components(to_first), "groups")
+    grouped = lambda name: side(name, "length", "odd").join(groups.select(F.col("id").alias(name), F.col("component")), name, "left").withColumn(f"group_{name}", F.coalesce("component", name)).drop("component")
+    members = stored(met.select("key", F.col("id").alias("a")).distinct().join(grouped("a"), "a"), "members")
+    several = members.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high")).where("low < high").select("key")
+    left = members.join(several, "key")
+    right = left.select("key", *[F.col(f"{c}a").alias(f"{c}b") for c in ("", "length_", "odd_", "group_")])
+    apart = left.join(right, "key").where((F.col("group_a") < F.col("group_b")) & differ_little("a", "b"))
+    between = stored(links(apart.select("a", "b")), "between")
+    return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(between))
+
+
+def _marked_lines(documents: DataFrame, edits: int, id_column: str, text_column: str) -> DataFrame:
+    """Every line of every document: doc_id, line_no, id (a hash of the line), and ``repeat`` where an earlier line is equal or near."""
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "lines")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -118,23 +160,44 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, id_column: str = "d
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     lines = documents.select(F.col(f"`{id_column}`").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     long = lines.where(F.char_length("line") >= CHARACTERS_PER_EDIT).select("line", F.xxhash64("line").alias("id")).distinct()
-    texts = stored(long.select("id", "line", F.char_length("line").alias("length"), odd_characters(F.col("line")).alias("odd")), "texts")
-    allowed = lambda length: F.least(F.floor(length / CHARACTERS_PER_EDIT), F.lit(edits)).cast("int")
-    keyed = lambda keys, name, longer, *more: texts.select(
-        F.explode(keys_by_length(keys, F.col("line"), F.col("length"), edits, longer)).alias("key"), F.col("id").alias(name), F.col("odd").alias(f"odd_{name}"), *more
-    )
-    may_be_near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * F.col("allowed")
-    shorter = keyed(segment_keys, "a", False, allowed(F.col("length")).alias("allowed"))
-    met = shorter.join(keyed(probe_keys, "b", True), "key").where((F.col("a") != F.col("b")) & may_be_near)
-    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "allowed").distinct(), "pairs")
-    left, right = (texts.select(F.col("id").alias(s), F.col("line").alias(f"line_{s}")) for s in "ab")
-    near = reduce(lambda rest, e: F.when(F.col("allowed") == e, within_edits(F.col("line_a"), F.col("line_b"), e)).otherwise(rest), range(1, edits + 1), F.lit(False))
-    links = stored(pairs.join(left, "a").join(right, "b").where(near).select("a", "b"), "links")
+    texts = stored(long.select("id", "line", F.char_length("line").alias("length")), "texts")
+    groups = near_line_groups(texts, edits, folder)
 
+    full = F.trim(F.translate("line", "\t\r\f\v", "    ")) != ""
+    placed = stored(lines.select("doc_id", "line_no", F.when(full, F.xxhash64("line")).alias("id")), "places")
+    grouped = placed.join(groups, "id", "left").select("doc_id", "line_no", "id", F.coalesce("component", "id").alias("group"))
     place = F.struct("doc_id", "line_no")
-    placed = lines.select(place.alias("place"), F.when(F.trim(F.translate("line", "\t\r\f\v", "    ")) != "", F.xxhash64("line")).alias("id"))
-    grouped = placed.join(connected_components(links), "id", "left").select("place", F.coalesce("component", "id").alias("group"))
-    firsts = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("place").alias("first"))
-    repeat = F.struct(F.col("place.line_no").alias("line_no"), F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))
-    marked = grouped.join(firsts, "group", "left").select("place", F.when(~F.col("first").eqNullSafe(F.col("place")) & F.col("first").isNotNull(), repeat).alias("repeat"))
-    return marked.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_list("repeat")).alias("repeats"))
+    firsts = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    spread = firsts.select("group", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    dealt = grouped.withColumn("part", F.pmod(F.xxhash64("doc_id", "line_no"), F.lit(SPREAD)).cast("int"))
+    repeat = F.struct("line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))
+    later = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(place)
+    return dealt.join(spread, ["group", "part"], "left").select("doc_id", "line_no", "id", F.when(later, repeat).alias("repeat"))
+
+
+def repeated_lines(documents: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document id: its lines, and ``repeats``, those that an earlier line is equal or near to.
+
+    Two lines are near if they are at most ``edits`` edits apart, and at most one for every ten characters of the shorter one;
+    lines of less than ten characters must be equal. Lines near each other form a group, also by way of others. The first line of a group, by document id (null first) and
+    place, stays; each other one is listed with its number, from 0, and the document and number of the first. Lines
+    without a character but white space never repeat. A null text has no line with a character; rows that share an id count as one document.
+    """
+    marked = _marked_lines(documents, edits, id_column, text_column)
+    return marked.groupBy("doc_id").agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_list("repeat")).alias("repeats"))
+
+
+def drop_repeated_lines(documents: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents without the lines that :func:`repeated_lines` lists; every row and all other columns stay.
+
+    Of rows that share an id, each loses the listed lines that it has itself. A text without repeated lines, null
+    too, stays as it is, and one whose lines are all repeated becomes empty.
+    """
+    line = F.struct("line_no", "id")
+    marked = _marked_lines(documents, edits, id_column, text_column).where("repeat IS NOT NULL")
+    repeats = marked.groupBy(F.col("doc_id").alias("_repeats_in")).agg(F.collect_set(line).alias("_repeats"))
+    listed = lambda text, k: F.array_contains(F.col("_repeats"), F.struct(k.alias("line_no"), F.xxhash64(text).alias("id")))
+    text = F.col(f"`{text_column}`")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda x, k: ~listed(x, k)), "\n")
+    joined = documents.join(repeats, F.col(f"`{id_column}`").eqNullSafe(F.col("_repeats_in")), "left")
+    return joined.withColumn(text_column, F.when(F.col("_repeats").isNull(), text).otherwise(rest)).select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lakeworks.llm.lines import odd_characters, probe_keys, repeated_lines, segment_keys, within_edits
+from lakeworks.llm.lines import drop_repeated_lines, odd_characters, probe_keys, repeated_lines, segment_keys, within_edits
 
 
 def distance(a: str, b: str) -> int:
@@ -72,6 +72,13 @@ def test_repeats_equal_all_pairs(spark):
     found = {-1 if r.doc_id is None else r.doc_id: (r.n_lines, [(x[0], -1 if x[1] is None else x[1], x[2]) for x in r.repeats]) for r in repeated_lines(documents).collect()}
     assert found == plain_repeats(rows)
     assert repeated_lines(documents.limit(0)).count() == 0
+    # Without row 5 and its copy, whose lines are listed once for both.
+    single = documents.where("doc_id IS NULL OR doc_id <> 5")
+    listed = plain_repeats([r for r in rows if r[0] != 5])
+    kept = lambda d, text: "\n".join(x for k, x in enumerate(text.split("\n")) if k not in {r[0] for r in listed[d][1]})
+    rest = drop_repeated_lines(single)
+    assert rest.columns == documents.columns
+    assert {(r.doc_id, r.text) for r in rest.collect()} == {(d, None if t is None else kept(-1 if d is None else d, t)) for d, t, _ in rows if d != 5}
 
 
 def test_short_lines_may_differ_by_one_edit(spark):
