@@ -15,13 +15,16 @@ _PART_BITS = 33
 def numbered(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """The rows with a column that counts them from 0 in the given order.
 
-    The rows are stored once, dealt out by range; only the number of rows of each part is added up in one place. Rows
-    that are equal in all of ``order`` are numbered in any order. ``rows`` must not have the columns ``name`` or ``_row``.
+    The rows are stored, so that finding the ranges does not compute them again, and once more dealt out by range; only
+    the number of rows of each part is added up in one place. Rows that are equal in all of ``order`` are numbered in any
+    order. ``rows`` must not have the columns ``name`` or ``_row``.
     """
     folder = run_folder(rows.sparkSession, "positions")
+    rows.write.parquet(f"{folder}/rows")
+    rows = rows.sparkSession.read.parquet(f"{folder}/rows")
     # The number of the part, and below it the row's number inside the part.
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    stored = rows.sparkSession.read.parquet(folder)
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/ordered")
+    stored = rows.sparkSession.read.parquet(f"{folder}/ordered")
     part = F.shiftright("_row", _PART_BITS)
     sizes = stored.groupBy(part.alias("_part")).count()
     before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
