@@ -6,9 +6,10 @@ Each line is indexed by its own segments and looked up by the substrings that co
 length or a little shorter; where such a substring may start depends on both lengths and on the segment.
 
 Lines that meet under a key are compared with the first line of that key only, so a common phrase costs one comparison for each
-line. Then lines meet each other only where a key still holds lines of several groups. That join first compares which
-characters each has an odd number of, so lines that share a segment but differ in a word make no pair. What is left is
-compared by a banded edit distance that keeps all cells of a row in a few bits.
+line. Then lines meet each other only where a key still holds lines of several groups. Where two lines meet, it is first
+compared which characters each has an odd number of, before and after some places, so most lines that share a segment but
+differ in a word are told apart at once. What is left is compared by a banded edit distance that keeps all cells of a row
+in a few bits.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ EDITS = 2
 CHARACTERS_PER_EDIT = 10
 #: The copies of a line are spread over so many tasks where they learn which is the first.
 SPREAD = 8
+#: Odd characters are compared before and after each multiple of this place.
+CUT = 64
 
 
 def _segment(length: Column, k: int, edits: int) -> tuple[Column, Column]:
@@ -78,6 +81,25 @@ def odd_characters(line: Column) -> Column:
     return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, character: bits.bitwiseXOR(bit(character)))
 
 
+def odd_before(line: Column) -> Column:
+    """The :func:`odd_characters` of what stands before each cut, from the first, which has nothing before it, to the whole line."""
+    cuts = F.sequence(F.lit(1), F.ceil(F.char_length(line) / CUT).cast("int"))
+    parts = F.when(F.char_length(line) > 0, F.transform(cuts, lambda k: odd_characters(F.substr(line, (k - 1) * CUT + 1, F.lit(CUT))))).otherwise(F.array().cast("array<bigint>"))
+    return F.aggregate(parts, F.array(F.lit(0).cast("long")), lambda done, part: F.concat(done, F.array(F.element_at(done, -1).bitwiseXOR(part))))
+
+
+def may_be_near(left: Column, right: Column, edits: Column) -> Column:
+    """Whether two lines can be within so many edits, given their :func:`odd_before`.
+
+    An edit changes two bits at most on its side of a cut. If it moves the characters behind it, one of them crosses the cut,
+    which changes one more bit on the other side.
+    """
+    total = F.element_at(left, -1).bitwiseXOR(F.element_at(right, -1))
+    at_cuts = F.zip_with(left, right, Column.bitwiseXOR)
+    fits = lambda before: F.coalesce(F.bit_count(before) + F.bit_count(before.bitwiseXOR(total)) <= 3 * edits, F.lit(True))
+    return (F.bit_count(total) <= 2 * edits) & F.forall(at_cuts, fits)
+
+
 def within_edits(left: Column, right: Column, edits: int = EDITS) -> Column:
     """Whether the edit distance of two texts is at most ``edits``.
 
@@ -106,10 +128,6 @@ def within_edits(left: Column, right: Column, edits: int = EDITS) -> Column:
     return last.between(0, 2 * edits) & ends_there
 
 
-def _allowed(length: Column, edits: int) -> Column:
-    return F.least(F.floor(length / CHARACTERS_PER_EDIT), F.lit(edits)).cast("int")
-
-
 def near_line_groups(texts: DataFrame, edits: int, folder: str) -> DataFrame:
     """The group, ``component``, of each line that is near another, for distinct lines: id, line, length."""
     spark = texts.sparkSession
@@ -123,29 +141,28 @@ def near_line_groups(texts: DataFrame, edits: int, folder: str) -> DataFrame:
     firsts = texts.select("id", keys(segment_keys, False)).groupBy("key").agg(F.min("id").alias("first"))
     met = stored(firsts.join(texts.select("id", keys(probe_keys, True)), "key").where("first <> id"), "met")
     some = met.select("id").union(met.select("first")).distinct()
-    sides = stored(texts.join(some, "id").withColumn("odd", odd_characters(F.col("line"))), "sides")
-
-    def differ_little(a: str, b: str) -> Column:
-        return F.bit_count(F.col(f"odd_{a}").bitwiseXOR(F.col(f"odd_{b}"))) <= 2 * _allowed(F.least(f"length_{a}", f"length_{b}"), edits)
-
-    def side(name: str, *columns: str) -> DataFrame:
-        return sides.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-
-    def links(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(side("a", "line", "length", "odd"), "a").join(side("b", "line", "length", "odd"), "b").where(differ_little("a", "b"))
-        allowed = _allowed(F.least("length_a", "length_b"), edits)
-        near = reduce(lambda rest, e: F.when(allowed == e, within_edits(F.col("line_a"), F.col("line_b"), e)).otherwise(rest), range(1, edits + 1), F.lit(False))
-        return both.where(near).select("a", "b")
-
-    to_first = stored(links(met.select(F.col("first").alias("a"), F.col("id").alias("b"))), "to-first")
-    groups = stored(connected_components(to_first), "groups")
-    grouped = lambda name: side(name, "length", "odd").join(groups.select(F.col("id").alias(name), F.col("component")), name, "left").withColumn(f"group_{name}", F.coalesce("component", name)).drop("component")
-    members = stored(met.select("key", F.col("id").alias("a")).distinct().join(grouped("a"), "a"), "members")
-    several = members.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high")).where("low < high").select("key")
-    left = members.join(several, "key")
-    right = left.select("key", *[F.col(f"{c}a").alias(f"{c}b") for c in ("", "length_", "odd_", "group_")])
-    apart = left.join(right, "key").where((F.col("group_a") < F.col("group_b")) & differ_little("a", "b"))
-    between = stored(links(apart.select("a", "b")), "between")
+    sides = stored(texts.join(some, "id").withColumn("odd", odd_before(F.col("line"))), "sides")
+
+    def side(name: str) -> DataFrame:
+        return sides.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("line", "length", "odd")])
+
+    allowed = F.least(F.floor(F.least("length_a", "length_b") / CHARACTERS_PER_EDIT), F.lit(edits)).cast("int")
+    exactly = reduce(lambda rest, e: F.when(allowed == e, within_edits(F.col("line_a"), F.col("line_b"), e)).otherwise(rest), range(1, edits + 1), F.lit(False))
+    near = may_be_near(F.col("odd_a"), F.col("odd_b"), allowed) & exactly
+
+    to_first = met.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    links = stored(to_first.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b"), "to-first")
+    groups = stored(connected_components(links), "groups")
+
+    # The other members of a key meet where they are of several groups; the join itself compares them, so it writes links only.
+    grouped = side("a").join(groups.select(F.col("id").alias("a"), "component"), "a", "left").withColumn("group_a", F.coalesce("component", "a")).drop("component")
+    members = met.select("key", F.col("id").alias("a")).distinct()
+    placed = stored(members.join(grouped.select("a", "group_a"), "a"), "members")
+    several = placed.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high")).where("low < high").select("key")
+    left = placed.join(several, "key").join(grouped.drop("group_a"), "a")
+    right = left.select("key", *[F.col(f"{c}a").alias(f"{c}b") for c in ("", "line_", "length_", "odd_", "group_")])
+    apart = (left.key == right.key) & (F.col("group_a") < F.col("group_b")) & near
+    between = stored(left.join(right, apart).select("a", "b").distinct(), "between")
     return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(between))
 
 

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lakeworks.llm.lines import drop_repeated_lines, odd_characters, probe_keys, repeated_lines, segment_keys, within_edits
+from lakeworks.llm.lines import drop_repeated_lines, may_be_near, odd_before, probe_keys, repeated_lines, segment_keys, within_edits
 
 
 def distance(a: str, b: str) -> int:
@@ -28,16 +28,16 @@ def changed(rng: random.Random, text: str, most: int = 4) -> str:
 
 def test_distance_and_keys(spark):
     rng = random.Random(1)
-    base = ["".join(rng.choice("abé😀") for _ in range(rng.randrange(5, 30))) for _ in range(1500)]
+    base = ["".join(rng.choice("abé😀") for _ in range(rng.choice([rng.randrange(5, 30), rng.randrange(50, 200)]))) for _ in range(1500)]
     rows = [(a, changed(rng, a)) for a in base] + [("", ""), ("", "ab"), ("abc", ""), ("a", "b")]
     for edits in (1, 2, 3):
         shorter, longer = F.when(F.char_length("a") <= F.char_length("b"), F.col("a")).otherwise(F.col("b")), F.when(F.char_length("a") <= F.char_length("b"), F.col("b")).otherwise(F.col("a"))
         meet = F.arrays_overlap(segment_keys(shorter, F.char_length(shorter), edits), probe_keys(longer, F.char_length(longer), edits))
-        odd = F.bit_count(odd_characters(F.col("a")).bitwiseXOR(odd_characters(F.col("b"))))
+        odd = may_be_near(odd_before(F.col("a")), odd_before(F.col("b")), F.lit(edits))
         found = spark.createDataFrame(rows, "a string, b string").select("a", "b", within_edits(F.col("a"), F.col("b"), edits).alias("near"), meet.alias("meet"), odd.alias("odd"))
         for row in found.collect():
             assert row.near == (distance(row.a, row.b) <= edits), row
-            assert row.odd <= 2 * edits or not row.near, row
+            assert row.odd or not row.near, row
             assert row.meet or not row.near or min(len(row.a), len(row.b)) <= edits, row
 
 
