@@ -39,9 +39,15 @@ _JSON_KINDS = {T.StringType: "^STRING", **dict.fromkeys((T.IntegerType, T.LongTy
 
 
 def body_text(col: str | Column = "body") -> Column:
-    """Binary body decoded as UTF-8 text."""
+    """Binary body decoded as UTF-8 text; bytes that are none become the replacement character."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.decode(c, "UTF-8")
+    return F.make_valid_utf8(c.cast("string"))
+
+
+def sound_text(col: str | Column = "body") -> Column:
+    """Binary body decoded as UTF-8 text, or null if any byte of it is none."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_validate_utf8(c.cast("string"))
 
 
 def parse_json(col: str | Column, schema: T.StructType | str) -> Column:
@@ -66,7 +72,7 @@ def to_json_body(df: DataFrame, cols: list[str] | None = None) -> Column:
 
 def decode_messages(df: DataFrame, schema: T.StructType, prefix: str = "") -> DataFrame:
     """Add the parsed body fields of an envelope frame as top-level columns."""
-    parsed = df.withColumn("_msg", parse_json(body_text("body"), schema))
+    parsed = df.withColumn("_msg", parse_json(sound_text("body"), schema))
     return parsed.select(
         *[F.col(f"`{c}`") for c in df.columns],
         *[F.col("_msg").getField(f.name).alias(prefix + f.name) for f in schema.fields],

@@ -13,7 +13,7 @@ from lakeworks.functions.time import parse_timestamp
 from lakeworks.operators import changes
 from lakeworks.operators.checks import check_schema
 from lakeworks.session import load_table, run_folder, use_utc
-from lakeworks.sources import files, jdbc
+from lakeworks.sources import files, fs, jdbc
 from lakeworks.streaming import sinks
 from lakeworks.streaming.sources import stream_capture, table_pattern
 from lakeworks.tables import versioned as vt
@@ -127,7 +127,8 @@ def decode_order_messages(capture: DataFrame) -> DataFrame:
         "sequence_number",
         "enqueued_time",
         msg.body_text("body").alias("body_text"),
-    ).withColumn("m", msg.parse_json("body_text", msg.ORDER_MESSAGE_SCHEMA))
+        msg.sound_text("body").alias("sound_text"),
+    ).withColumn("m", msg.parse_json("sound_text", msg.ORDER_MESSAGE_SCHEMA))
     return decoded.select(
         "sequence_number",
         "enqueued_time",
@@ -241,16 +242,21 @@ def publish(df: DataFrame, path: str, first_sequence: int = 0) -> None:
 
 
 def publisher(path: str):
-    """A ``foreachBatch`` function that publishes each micro-batch of a stream as envelopes, with
-    sequence numbers continuing after the largest already published."""
+    """A ``foreachBatch`` function that publishes each micro-batch of a stream as envelopes, once.
+
+    A batch has a folder of its own, so one that is handed over again after a failure is skipped. Sequence numbers continue
+    after the largest of the batch before."""
 
     def send(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            top = spark.read.schema(msg.ENVELOPE_SCHEMA).parquet(path).agg(F.max("sequence_number")).collect()[0][0]
-        except Exception:
-            top = None
-        publish(batch, path, 0 if top is None else int(top) + 1)
+        finished = lambda k: fs.exists(spark, f"{path}/batch={k}/_SUCCESS")
+        if finished(batch_id):
+            return
+        names = fs.list_names(spark, path)
+        earlier = [k for k in (int(n[6:]) for n in names if n.startswith("batch=")) if k < batch_id and finished(k)]
+        stored = [f"{path}/batch={k}" for k in earlier]
+        top = spark.read.schema(msg.ENVELOPE_SCHEMA).parquet(*stored).agg(F.max("sequence_number")).first()[0] if stored else None
+        publish(batch, f"{path}/batch={batch_id}", 0 if top is None else int(top) + 1)
 
     return send
 

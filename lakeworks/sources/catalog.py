@@ -14,10 +14,12 @@ def safe_name(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_]", "_", name)
 
 
-def create_database(spark: SparkSession, name: str, use: bool = False) -> str:
-    """Create a database if it is missing (optionally make it current); return its safe name."""
+def create_database(spark: SparkSession, name: str, use: bool = False, location: str | None = None) -> str:
+    """Create a database if it is missing (optionally make it current); return its safe name.
+
+    Managed tables of a new database are stored under ``location``, or in the warehouse folder when it is None."""
     db = safe_name(name)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`" + (f" LOCATION '{location}'" if location else ""))
     if use:
         spark.sql(f"USE `{db}`")
     return db
@@ -81,6 +83,11 @@ def cache_as(spark: SparkSession, df: DataFrame, name: str, level: StorageLevel
     return spark.table(name)
 
 
+def release_cache(spark: SparkSession, name: str) -> None:
+    """Free what :func:`cache_as` keeps under a name; the view stays."""
+    spark.catalog.uncacheTable(name)
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Columns and types of a table, as rows."""
     return spark.sql(f"DESCRIBE TABLE {name}")

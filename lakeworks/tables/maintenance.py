@@ -188,7 +188,8 @@ def expire_versions(
         raise ValueError(
             f"retention of {retain_hours} hours is under {MIN_RETAIN_HOURS}; pass force=True to expire anyway"
         )
-    now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    # With its zone: Spark takes a time without one as local.
+    now = now or _dt.datetime.now(_dt.timezone.utc)
     cutoff = now - _dt.timedelta(hours=retain_hours)
     h = vt.history(spark, root)
     latest = h.agg(F.max("version").alias("v")).collect()[0]["v"]

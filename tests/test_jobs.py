@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.plans import activity, flights, orders, pages, people, posts, ratings, retail
+from lakeworks.plans import activity, customers, flights, order_stream, orders, pages, people, posts, ratings, retail, sessions
 
 from .compare import duck, same_rows
 
@@ -65,6 +65,12 @@ CASES = [
     ("hashtag_running_counts", posts.hashtag_running_counts, posts.HASHTAG_RUNNING_COUNTS_SQL),
     ("post_language_windows", posts.post_language_windows, posts.POST_LANGUAGE_WINDOWS_SQL),
     ("retail_country_daily_sales", retail.retail_country_daily_sales, retail.RETAIL_COUNTRY_DAILY_SALES_SQL),
+    ("activity_sessions", sessions.activity_sessions, sessions.ACTIVITY_SESSIONS_SQL),
+    ("retail_customer_profile", customers.retail_customer_profile, customers.RETAIL_CUSTOMER_PROFILE_SQL),
+    ("retail_returns_traced", customers.retail_returns_traced, customers.RETAIL_RETURNS_TRACED_SQL),
+    ("live_order_volume", order_stream.live_order_volume, order_stream.LIVE_ORDER_VOLUME_SQL),
+    ("order_line_history", order_stream.order_line_history, order_stream.ORDER_LINE_HISTORY_SQL),
+    ("order_capture_lag", order_stream.order_capture_lag, order_stream.ORDER_CAPTURE_LAG_SQL),
     ("activity_late_readings", activity.activity_late_readings, activity.ACTIVITY_LATE_READINGS_SQL),
 ]
 

@@ -169,6 +169,17 @@ def test_publish_from_a_stream_decodes_back(spark, sf):
     assert seqs.distinct().count() == details.count()
 
 
+def test_a_batch_handed_over_again_is_published_once(spark):
+    from lakeworks.plans import orders
+
+    bus = f"{run_folder(spark, 't_publish_again')}/bus"
+    send, first, second = orders.publisher(bus), spark.range(3), spark.range(10, 15)
+    for batch_id, batch in ((0, first), (1, second), (1, second), (0, first)):
+        send(batch, batch_id)
+    numbers = [r.sequence_number for r in spark.read.parquet(bus).orderBy("batch", "sequence_number").collect()]
+    assert len(numbers) == 8 and numbers == sorted(set(numbers))
+
+
 def test_upsert_replay_and_summary_replacement(spark):
     from lakeworks.tables.merge import merge_partitions
 

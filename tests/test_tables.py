@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,23 @@ def test_merge_partitions_equals_full_upsert(spark):
     assert sorted(touched, key=str) == sorted([["c0"], ["c2"], ["c3"], [None]], key=str)
 
 
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_expiry_counts_hours_in_any_time_zone(spark, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        root = run_folder(spark, "t_expire_zone")
+        df = spark.createDataFrame([(1, "DE", 1.0)], SCHEMA)
+        vt.write_version(df, root)
+        vt.write_version(df, root)
+        assert mt.expire_versions(spark, root, retain_hours=1, force=True) == []
+        later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=2)
+        assert mt.expire_versions(spark, root, retain_hours=1, force=True, now=later) == [0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_orphan_folders_are_kept_and_never_read(spark):
     root = run_folder(spark, "t_orphan")
     vt.write_version(spark.createDataFrame([(1, "DE", 1.0)], SCHEMA), root)
