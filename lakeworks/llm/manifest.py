@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.positions import numbered
+from lakeworks.operators.ordering import numbered
 from lakeworks.session import run_folder
 
 FANOUT = 8

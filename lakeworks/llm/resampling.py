@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.arrays import LOWER, WORD_CHARACTER, blocks, ranges, utf8, words
 from lakeworks.llm.crc import crc32_spans
-from lakeworks.llm.positions import numbered
+from lakeworks.operators.ordering import numbered
 
 BUCKETS = 10_000
 #: Weights and noise are whole thousandths.
