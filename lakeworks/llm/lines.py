@@ -28,6 +28,8 @@ EDITS = 2
 CHARACTERS_PER_EDIT = 10
 #: The copies of a line are spread over so many tasks where they learn which is the first.
 SPREAD = 8
+#: So many line ids, about 40 MB, are sent to all tasks at most; beyond that, lines are dealt out by id.
+MOST_SENT = 1_000_000
 #: Odd characters are compared before and after each multiple of this place.
 CUT = 64
 
@@ -140,8 +142,9 @@ def near_line_groups(texts: DataFrame, edits: int, folder: str) -> DataFrame:
     # Every line is also looked up by its own segments, so the first line of a key meets all others there.
     firsts = texts.select("id", keys(segment_keys, False)).groupBy("key").agg(F.min("id").alias("first"))
     met = stored(firsts.join(texts.select("id", keys(probe_keys, True)), "key").where("first <> id"), "met")
-    some = met.select("id").union(met.select("first")).distinct()
-    sides = stored(texts.join(some, "id").withColumn("odd", odd_before(F.col("line"))), "sides")
+    some = stored(met.select("id").union(met.select("first")).distinct(), "some")
+    few = some.count() <= MOST_SENT
+    sides = stored(texts.join(F.broadcast(some) if few else some, "id").withColumn("odd", odd_before(F.col("line"))), "sides")
 
     def side(name: str) -> DataFrame:
         return sides.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("line", "length", "odd")])
