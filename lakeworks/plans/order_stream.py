@@ -1,11 +1,14 @@
-"""The stream of order messages over time: live figures by category, every version of each order line, and late envelopes."""
+"""The stream of order messages over time: live figures by category, every version of each order line, late
+envelopes, and faulty messages set aside."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions import messages as msg
 from lakeworks.functions.numbers import line_amount
+from lakeworks.functions.time import parse_timestamp
 from lakeworks.operators.ordering import numbered, with_maximum_before
 from lakeworks.operators.relational import dedupe
 from lakeworks.plans import orders
@@ -114,6 +117,60 @@ def order_capture_lag(spark: SparkSession, folder: str) -> DataFrame:
     return capture_lag(load_table(spark, folder, "order_capture"))
 
 
+#: The JSON kinds that each field of an order message takes.
+_INTEGER, _NUMBER, _TEXT = "^BIGINT$", "^(BIGINT|DECIMAL|DOUBLE)", "^STRING$"
+MESSAGE_FIELDS = {"SalesOrderID": _INTEGER, "ProductID": _INTEGER, "OrderQty": _INTEGER, "rowguid": _TEXT, "UnitPriceDiscount": _NUMBER, "ModifiedDate": _TEXT}
+_END = 40961
+
+
+def message_faults(body: Column) -> Column:
+    """What is wrong with an order message: ``field`` and ``fault`` of each faulty field, nothing for a sound one.
+
+    A body that is not one JSON object has the single fault ``not_json``. A field is ``missing``, of the wrong ``type``, or
+    a time of another ``format``."""
+    # The parser stops after the first value; in a list, the number after the body shows that nothing else stood there.
+    parsed = F.try_parse_json(F.concat(F.lit("["), msg.sound_text(body), F.lit(f",{_END}]")))
+
+    def of(listed: Column) -> Column:
+        at = lambda path: F.try_variant_get(listed, path, "variant")
+        alone = F.schema_of_variant(at("$[0]")).startswith("OBJECT") & F.try_variant_get(listed, "$[1]", "int").eqNullSafe(F.lit(_END))
+        faults = []
+        for name, kind in MESSAGE_FIELDS.items():
+            value = at(f"$[0].{name}")
+            fault = F.when(value.isNull() | F.is_variant_null(value), "missing").when(~F.schema_of_variant(value).rlike(kind), "type")
+            if name == "OrderQty":
+                fault = fault.when(F.try_variant_get(value, "$", "int").isNull(), "type")
+            if name == "ModifiedDate":
+                text = F.try_variant_get(value, "$", "string")
+                exists = parse_timestamp(text, orders.MESSAGE_DATE_PATTERN).isNotNull()
+                fault = fault.when(~(text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z") & exists), "format")
+            faults.append(F.when(fault.isNotNull(), F.struct(F.lit(name).alias("field"), fault.alias("fault"))))
+        spoiled = F.array(F.struct(F.lit("body").alias("field"), F.lit("not_json").alias("fault")))
+        return F.when(F.coalesce(alone, F.lit(False)), F.array_compact(F.array(*faults))).otherwise(spoiled)
+
+    return F.element_at(F.transform(F.array(parsed), of), 1)
+
+
+def split_messages(capture: DataFrame, home: str) -> tuple[DataFrame, DataFrame]:
+    """Store sound and faulty messages as two tables under ``home``, in one pass, and return both.
+
+    Raises if the two do not hold every distinct message once."""
+    spark = capture.sparkSession
+    checked = orders.distinct_envelopes(capture).withColumn("faults", message_faults(F.col("body")))
+    checked.withColumn("faulty", F.size("faults") > 0).write.partitionBy("faulty").parquet(home)
+    stored = spark.read.schema(checked.schema.add("faulty", "boolean")).parquet(home)
+    if stored.count() != capture.select("sequence_number").distinct().count():
+        raise AssertionError("sound and faulty messages together are not all messages")
+    return stored.where("NOT faulty").drop("faults", "faulty"), stored.where("faulty").drop("faulty")
+
+
+def order_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fault of every faulty order message; sound messages are stored apart for the jobs that follow."""
+    use_utc(spark)
+    _, faulty = split_messages(load_table(spark, folder, "order_capture"), f"{run_folder(spark, 'order_messages')}/checked")
+    return faulty.select("sequence_number", F.inline("faults"), "enqueued_time", "body")
+
+
 # Reference SQL (DuckDB dialect) over the input tables, for tests of the jobs above.
 
 LIVE_ORDER_VOLUME_SQL = f"""
@@ -143,3 +200,18 @@ SELECT date_trunc('hour', enqueued_time) AS hour, COUNT(*) AS envelopes, COUNT(d
        AVG(delay) AS mean_delay_s, MIN(sequence_number) AS first_sequence_number
 FROM l GROUP BY 1
 """
+
+ORDER_MESSAGE_QUARANTINE_SQL = """
+WITH e AS (SELECT DISTINCT sequence_number, enqueued_time, body FROM order_capture),
+j AS (SELECT *, CASE WHEN json_valid(decode(body)) AND json_type(decode(body)) = 'OBJECT' THEN CAST(decode(body) AS JSON) END AS js FROM e),
+k AS (SELECT j.*, field, kinds, json_type(js, '$.' || field) AS kind, json_extract_string(js, '$.' || field) AS value
+      FROM j, (VALUES ('SalesOrderID', ['BIGINT', 'UBIGINT']), ('ProductID', ['BIGINT', 'UBIGINT']), ('OrderQty', ['BIGINT', 'UBIGINT']),
+                      ('rowguid', ['VARCHAR']), ('UnitPriceDiscount', ['BIGINT', 'UBIGINT', 'DOUBLE']), ('ModifiedDate', ['VARCHAR'])) f(field, kinds)
+      WHERE js IS NOT NULL),
+c AS (SELECT *, CASE WHEN kind IS NULL OR kind = 'NULL' THEN 'missing' WHEN NOT list_contains(kinds, kind) THEN 'type'
+        WHEN field = 'OrderQty' AND TRY_CAST(value AS INTEGER) IS NULL THEN 'type'
+        WHEN field = 'ModifiedDate' AND (NOT regexp_full_match(value, '\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d')
+             OR try_strptime(value, '%Y-%m-%dT%H:%M:%S') IS NULL) THEN 'format' END AS fault FROM k)
+SELECT sequence_number, 'body' AS field, 'not_json' AS fault, enqueued_time, body FROM j WHERE js IS NULL
+UNION ALL SELECT sequence_number, field, fault, enqueued_time, body FROM c WHERE fault IS NOT NULL
+"""

@@ -71,6 +71,7 @@ CASES = [
     ("live_order_volume", order_stream.live_order_volume, order_stream.LIVE_ORDER_VOLUME_SQL),
     ("order_line_history", order_stream.order_line_history, order_stream.ORDER_LINE_HISTORY_SQL),
     ("order_capture_lag", order_stream.order_capture_lag, order_stream.ORDER_CAPTURE_LAG_SQL),
+    ("order_message_quarantine", order_stream.order_message_quarantine, order_stream.ORDER_MESSAGE_QUARANTINE_SQL),
     ("activity_late_readings", activity.activity_late_readings, activity.ACTIVITY_LATE_READINGS_SQL),
 ]
 

@@ -79,3 +79,30 @@ def test_lag_looks_at_all_envelopes_before(spark):
     assert abs(found[10].mean_delay_s - sum(30 - k % 7 for k in range(3, 400)) / 397) < 1e-9
     assert (found[11].envelopes, found[11].out_of_order, found[11].max_delay_s, found[11].mean_delay_s) == (1, 0, None, None)
     assert order_stream.capture_lag(capture(spark, [])).count() == 0
+
+
+def test_every_fault_is_named(spark):
+    sound = json.loads(envelope(1)[5])
+    body = lambda **fields: json.dumps({k: v for k, v in (sound | fields).items() if v != "gone"}).encode()
+    cases = {
+        body(): [],
+        body(more=[1]) + b" \n": [],
+        body(UnitPriceDiscount=0): [],
+        b"": ["body not_json"],
+        b"[1]": ["body not_json"],
+        b"7": ["body not_json"],
+        body() + b"x": ["body not_json"],
+        body() + b"," + body(): ["body not_json"],
+        body()[:-5]: ["body not_json"],
+        body(rowguid="?").replace(b"?", b"\xff"): ["body not_json"],
+        body(OrderQty=1.0, rowguid=None): ["OrderQty type", "rowguid missing"],
+        body(OrderQty=2**31, ProductID=2**63, SalesOrderID="5"): ["OrderQty type", "ProductID type", "SalesOrderID type"],
+        body(ModifiedDate="2026-02-30T10:00:00", ProductID="gone"): ["ModifiedDate format", "ProductID missing"],
+        body(ModifiedDate="05/03/2026 10:00", UnitPriceDiscount="0.5", rowguid=7): ["ModifiedDate format", "UnitPriceDiscount type", "rowguid type"],
+        body(ModifiedDate=20260302): ["ModifiedDate type"],
+    }
+    rows = [envelope(k, body=b) for k, b in enumerate(cases)]
+    good, faulty = order_stream.split_messages(capture(spark, rows + rows[:4]), f"{run_folder(spark, 't_split')}/checked")
+    assert good.columns == [f.name for f in ENVELOPE_SCHEMA.fields]
+    found = {r.sequence_number: sorted(f"{f.field} {f.fault}" for f in r.faults) for r in faulty.collect()} | {r.sequence_number: [] for r in good.collect()}
+    assert found == {k: sorted(v) for k, v in enumerate(cases.values())}
