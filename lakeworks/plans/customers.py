@@ -1,6 +1,6 @@
-"""Customers of the retail shop: a profile of each for others to query, and returns traced to purchases.
+"""Customers of the retail shop: a profile of each for others to query, returns traced to purchases, and erasure.
 
-Both work on the merged retail table, the base load with all corrections applied."""
+Profiles and returns work on the merged retail table, the base load with all corrections applied."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.time import parse_timestamp
 from lakeworks.plans import retail
-from lakeworks.session import run_folder, use_utc
+from lakeworks.session import load_table, run_folder, use_utc
 from lakeworks.sources import catalog
+from lakeworks.tables import maintenance as mt
+from lakeworks.tables import versioned as vt
 
 DATABASE = "customer_mart"
 
@@ -84,6 +86,16 @@ def retail_returns_traced(spark: SparkSession, folder: str) -> DataFrame:
     return trace_returns(with_invoice_time(retail.retail_upsert(spark, folder)))
 
 
+def retail_customer_erasure(spark: SparkSession, folder: str, country: str = "Corvessa") -> DataFrame:
+    """Erase every customer who ever bought from one country, with all their rows, from all versions of the invoice table."""
+    root, lines = run_folder(spark, "erasure"), load_table(spark, folder, "invoice_lines")
+    vt.write_version(retail.base_rows(lines), root)
+    vt.write_version(retail.incremental_rows(lines), root, "append")
+    leaving = lines.where((F.col("country") == country) & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    mt.erase_rows(spark, root, leaving)
+    return vt.read_version(spark, root)
+
+
 # Reference SQL (DuckDB dialect) over the input tables, for tests of the jobs above.
 
 _LINES = f"""
@@ -109,3 +121,8 @@ SELECT r.invoice_no, r.stock_code, r.customer_id, r.quantity, r.invoice_ts, -CAS
        m.invoice_no AS purchase_invoice_no, m.invoice_ts AS purchase_ts
 FROM r LEFT JOIN m ON m.line = r.line AND m.place = 1
 """
+
+RETAIL_CUSTOMER_ERASURE_SQL = """
+SELECT * FROM invoice_lines WHERE customer_id IS NULL
+   OR customer_id NOT IN (SELECT customer_id FROM invoice_lines WHERE country = 'Corvessa' AND customer_id IS NOT NULL)
+"""

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.operators.relational import split_null_keys
 from lakeworks.sources import fs
 from lakeworks.tables import versioned as vt
 
@@ -203,3 +204,30 @@ def expire_versions(
     for v in doomed:
         fs.delete_tree(spark, vt.version_path(root, v))
     return doomed
+
+
+def erase_rows(spark: SparkSession, root: str, keys: DataFrame) -> list[int]:
+    """Remove all rows whose key is in ``keys`` (one column) from every version of a table; return the new versions.
+
+    Each stored version is written again without these rows, as a new version in the same order, and then its old folder is
+    deleted, so no file and no readable version holds an erased row. Rows without a key stay. Nothing is written if no row
+    matches. Only folders that this process wrote may be deleted, so a table with others is refused before any change."""
+    key = keys.columns[0]
+    stored = [r for r in vt.audit_rows(spark, root) if r["version"] in vt.existing_versions(spark, root)]
+    if any(r["replaced"] is not None for r in stored):
+        raise ValueError(f"{root} holds partition replacements; store it as one version first")
+    rows = {r["version"]: vt.read_folder(spark, root, r) for r in stored}
+    if all(df.join(keys, key, "left_semi").isEmpty() for df in rows.values()):
+        return []
+    foreign = sorted(vt.existing_versions(spark, root) - vt.written_here(root))
+    if foreign:
+        raise ValueError(f"versions {foreign} of {root} were written by another process and cannot be deleted here")
+    written = []
+    for r in stored:
+        keyed, rest = split_null_keys(rows[r["version"]], [key])
+        mode = "overwrite" if r["base_version"] == r["version"] else "append"
+        left = rest.unionByName(keyed.join(keys, key, "left_anti"))
+        written.append(vt.write_version(left, root, mode, operation=f"ERASE FROM VERSION {r['version']}"))
+    for version in vt.existing_versions(spark, root) - set(written):
+        fs.delete_tree(spark, vt.version_path(root, version))
+    return written

@@ -304,6 +304,11 @@ def _read_paths(
     return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
+def read_folder(spark: SparkSession, root: str, info: Row) -> DataFrame:
+    """The rows that one version stored itself, given its audit row: a snapshot, or what it appended."""
+    return _read_paths(spark, root, [version_path(root, info["version"])], table_schema(info), info["partition_by"] or [])
+
+
 def partition_predicate(parts: Sequence[str], values: Sequence[Sequence[str | None]]):
     """True for rows whose partition columns (as text) equal one of ``values``; a filter on
     partition columns only, so the scan reads just those folders."""

@@ -68,6 +68,7 @@ CASES = [
     ("activity_sessions", sessions.activity_sessions, sessions.ACTIVITY_SESSIONS_SQL),
     ("retail_customer_profile", customers.retail_customer_profile, customers.RETAIL_CUSTOMER_PROFILE_SQL),
     ("retail_returns_traced", customers.retail_returns_traced, customers.RETAIL_RETURNS_TRACED_SQL),
+    ("retail_customer_erasure", customers.retail_customer_erasure, customers.RETAIL_CUSTOMER_ERASURE_SQL),
     ("live_order_volume", order_stream.live_order_volume, order_stream.LIVE_ORDER_VOLUME_SQL),
     ("order_line_history", order_stream.order_line_history, order_stream.ORDER_LINE_HISTORY_SQL),
     ("order_capture_lag", order_stream.order_capture_lag, order_stream.ORDER_CAPTURE_LAG_SQL),

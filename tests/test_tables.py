@@ -162,6 +162,24 @@ def test_expiry_counts_hours_in_any_time_zone(spark, monkeypatch, zone):
         time.tzset()
 
 
+def test_erased_rows_are_in_no_version_and_no_file(spark):
+    root = run_folder(spark, "t_erase")
+    steps = [[(1, "DE", 1.0), (2, "DE", 2.0), (None, "DE", 3.0)], [(2, "FR", 4.0), (3, "FR", 5.0), (3, "FR", 5.0)]]
+    for k, rows in enumerate(steps):
+        vt.write_version(spark.createDataFrame(rows, SCHEMA), root, "append" if k else "overwrite", ["country"])
+    ids = lambda *found: spark.createDataFrame([(k,) for k in found], "id long")
+    assert mt.erase_rows(spark, root, ids(9)) == []
+    assert mt.erase_rows(spark, root, ids(2, 9)) == [2, 3]
+    left = lambda version=None: sorted(map(tuple, vt.read_version(spark, root, version).select("id", "country", "v").collect()), key=str)
+    assert left(2) == sorted([steps[0][0], steps[0][2]], key=str)
+    assert left() == sorted([steps[0][0], steps[0][2], *steps[1][1:]], key=str)
+    assert spark.read.parquet(vt.data_path(root)).where("id = 2").isEmpty()
+    for version in (0, 1):
+        with pytest.raises(ValueError):
+            vt.read_version(spark, root, version)
+    assert mt.erase_rows(spark, root, ids(2)) == []
+
+
 def test_orphan_folders_are_kept_and_never_read(spark):
     root = run_folder(spark, "t_orphan")
     vt.write_version(spark.createDataFrame([(1, "DE", 1.0)], SCHEMA), root)
