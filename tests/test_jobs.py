@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.plans import activity, customers, flights, order_stream, orders, pages, people, posts, ratings, retail, sessions
+from lakeworks.plans import activity, connections, customers, flights, order_stream, orders, pages, people, posts, ratings, retail, series, sessions, warehouse
 
 from .compare import duck, same_rows
 
@@ -74,6 +74,9 @@ CASES = [
     ("order_capture_lag", order_stream.order_capture_lag, order_stream.ORDER_CAPTURE_LAG_SQL),
     ("order_message_quarantine", order_stream.order_message_quarantine, order_stream.ORDER_MESSAGE_QUARANTINE_SQL),
     ("activity_late_readings", activity.activity_late_readings, activity.ACTIVITY_LATE_READINGS_SQL),
+    ("flight_missed_connections", connections.flight_missed_connections, connections.FLIGHT_MISSED_CONNECTIONS_SQL),
+    ("activity_regular_series", series.activity_regular_series, series.ACTIVITY_REGULAR_SERIES_SQL),
+    ("retail_change_feed", warehouse.retail_change_feed, warehouse.RETAIL_CHANGE_FEED_SQL),
 ]
 
 
