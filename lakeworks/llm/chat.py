@@ -7,12 +7,15 @@ they have, so that formatting can be undone exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What makes a bracket before it a control string, of this template or of other common ones.
 _CONTROL = r"(\||/?s>|/?INST\]|/?SYS>)"
-_TURNS = "array<struct<role:string,text:string>>"
+#: Array elements that are handled together, so that no step copies or walks through all of a long conversation.
+_CHUNK = 100
 
 
 def escaped(text: Column) -> Column:
@@ -23,6 +26,32 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*){_CONTROL}", "$1$2$3")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even where it is used for every element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _chunks(items: Column) -> Column:
+    def cut(array: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(_CHUNK))
+        return F.transform(starts, lambda at: F.slice(array, at, _CHUNK))
+
+    return _once(items, cut)
+
+
+def _starts(sizes: Column) -> Column:
+    """The sum of all sizes before each, first within chunks and then over them."""
+    zero = F.array(F.lit(0))
+    append = lambda sums, size: F.concat(sums, F.array(F.element_at(sums, -1) + size))
+
+    def joined(chunks: Column) -> Column:
+        before = F.aggregate(chunks, zero, lambda sums, chunk: append(sums, F.element_at(chunk, -1)))
+        moved = lambda chunk, start: F.transform(F.slice(chunk, 1, F.size(chunk) - 1), lambda at: at + start)
+        return F.flatten(F.zip_with(chunks, F.slice(before, 1, F.size(chunks)), moved))
+
+    return _once(F.transform(_chunks(sizes), lambda chunk: F.aggregate(chunk, zero, append)), joined)
+
+
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """One row per conversation: ``formatted``, and ``loss_spans`` with the start and length in characters
     of each text of ``trained_role`` in it.
@@ -33,60 +62,56 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     """
     empty = F.lit("")
     row = F.struct("turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
-    grouped = turns.select("conv_id", row.alias("row")).groupBy("conv_id").agg(F.collect_list("row").alias("rows"))
-
-    def merge(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        block = lambda texts: F.array(F.struct(turn.role.alias("role"), texts.alias("texts")))
-        grown = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), block(F.concat(last.texts, F.array(turn.text))))
-        return F.when(last.role == turn.role, grown).otherwise(F.concat(blocks, block(F.array(turn.text))))
-
-    def pieces(block: Column) -> Column:
-        piece = lambda text, trained: F.struct(text.alias("text"), trained.alias("trained"))
-        mark = lambda text: piece(F.lit(text), F.lit(False))
-        text = lambda t: F.array(mark("<|text|>"), piece(escaped(t), block.role == trained_role))
-        head = F.array(mark("<|role|>"), piece(escaped(block.role), F.lit(False)))
-        return F.concat(head, F.flatten(F.transform(block.texts, text)), F.array(mark("<|end|>")))
-
-    def locate(found: Column, piece: Column) -> Column:
-        size = F.char_length(piece.text)
-        span = F.array(F.struct(found.at.alias("start"), size.alias("length")))
-        spans = F.when(piece.trained, F.concat(found.spans, span)).otherwise(found.spans)
-        return F.struct((found.at + size).alias("at"), spans.alias("spans"))
-
-    no_blocks = F.array().cast("array<struct<role:string,texts:array<string>>>")
-    no_spans = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
+    grouped = turns.select("conv_id", row.alias("row")).groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+
+    # A turn opens a block where the role before it differs, and closes one where the role after it does.
+    roles, size = F.col("rows.role"), F.size("rows")
+    before = F.slice(F.concat(F.array(F.lit(None).cast("string")), roles), 1, size)
+    opens = F.zip_with("rows", before, lambda turn, role: F.struct(turn.role.alias("role"), turn.text.alias("text"), (~turn.role.eqNullSafe(role)).alias("opens")))
+
+    def part(turn: Column, next_role: Column) -> Column:
+        head = F.when(turn.opens, F.concat(F.lit("<|role|>"), escaped(turn.role), F.lit("<|text|>"))).otherwise("<|text|>")
+        tail = F.when(turn.role.eqNullSafe(next_role), "").otherwise("<|end|>")
+        return F.struct(head.alias("head"), escaped(turn.text).alias("text"), tail.alias("tail"), (turn.role == trained_role).alias("trained"))
+
+    def span(part: Column, start: Column) -> Column:
+        return F.when(part.trained, F.struct((start + F.char_length(part.head)).alias("start"), F.char_length(part.text).alias("length")))
+
+    whole = lambda part: F.concat(part.head, part.text, part.tail)
     return (
-        grouped.select("conv_id", F.aggregate(F.sort_array("rows"), no_blocks, merge).alias("blocks"))
-        .select("conv_id", F.flatten(F.transform("blocks", pieces)).alias("pieces"))
+        grouped.select("conv_id", F.zip_with(opens, F.slice(roles, 2, size), part).alias("parts"))
+        .select("conv_id", "parts", F.transform("parts", whole).alias("texts"))
         .select(
             "conv_id",
-            F.array_join(F.col("pieces.text"), "").alias("formatted"),
-            F.aggregate("pieces", no_spans, locate, lambda found: found.spans).alias("loss_spans"),
+            F.array_join("texts", "").alias("formatted"),
+            F.array_compact(F.zip_with("parts", _starts(F.transform("texts", F.char_length)), span)).alias("loss_spans"),
         )
     )
 
 
 def read_turns(formatted: Column) -> Column:
     """The turns that were formatted, as an array of role and text."""
+    blocks = F.transform(F.split(formatted, r"<\|end\|>"), lambda block: F.split(block, r"<\|text\|>"))
 
-    def take(found: Column, piece: Column) -> Column:
-        content = unescaped(F.substr(piece, F.lit(7)))
-        turn = F.array(F.struct(found.role.alias("role"), content.alias("text")))
-        state = lambda role, turns: F.struct(role.alias("role"), turns.alias("turns"))
-        return (
-            F.when(piece.startswith("role|>"), state(content, found.turns))
-            .when(piece.startswith("text|>"), state(found.role, F.concat(found.turns, turn)))
-            .otherwise(found)
-        )
+    def turns(block: Column) -> Column:
+        role = unescaped(F.substr(F.element_at(block, 1), F.lit(len("<|role|>") + 1)))
+        return F.transform(F.slice(block, 2, F.size(block)), lambda text: F.struct(role.alias("role"), unescaped(text).alias("text")))
 
-    start = F.struct(F.lit("").alias("role"), F.array().cast(_TURNS).alias("turns"))
-    return F.aggregate(F.split(formatted, r"<\|"), start, take, lambda found: found.turns)
+    return F.flatten(F.transform(blocks, turns))
 
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, as it was before formatting."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescaped(F.substr(formatted, s.start + 1, s.length))), "")
+
+    def stretch(text: Column, spans: Column) -> Column:
+        first, last = F.try_element_at(spans, F.lit(1)), F.try_element_at(spans, F.lit(-1))
+        return F.struct(spans.alias("spans"), first.start.alias("start"), F.substr(text, first.start + 1, last.start + last.length - first.start).alias("text"))
+
+    def read(part: Column) -> Column:
+        return F.transform(part.spans, lambda s: unescaped(F.substr(part.text, s.start - part.start + 1, s.length)))
+
+    stretches = _once(formatted, lambda text: F.transform(_chunks(loss_spans), lambda spans: stretch(text, spans)))
+    return F.array_join(F.flatten(F.transform(stretches, read)), "")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

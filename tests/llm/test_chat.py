@@ -37,3 +37,15 @@ def test_turns_of_one_role_form_a_block(spark):
     assert row.formatted == "<|role|>user<|text|>a<|text|>b<|text|>b<|end|><|role|>assistant<|text|>c<|end|>"
     assert [row.formatted[s.start : s.start + s.length] for s in row.loss_spans] == ["c"]
     assert conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_long_conversations(spark):
+    """Made-up turns, many more than are handled together, with runs of one role that differ in length."""
+    rows = [(c, t, ("assistant", "user")[(t * t // 7 + c) % 2], f"é{t}<|end|>" * (t % 4)) for c, n in enumerate((1, 99, 100, 101, 200, 3001)) for t in range(n)]
+    found = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    for conv_id, group in itertools.groupby(rows, lambda r: r[0]):
+        turns = [r[2:] for r in group]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        row = found[conv_id]
+        assert (row.n_turns, row.turns_sha256) == (len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (row.loss_chars, row.loss_sha256) == (len(loss), digest(loss))
