@@ -5,7 +5,7 @@ same. The power is bisected to the smallest one at which no source repeats more
 
 Weights become whole passes over each source and a part of one more. That part takes blocks of documents in an
 order drawn from a hash until the source's token budget is met; inside the last block it takes documents the same
-way. The cuts are one row per source, so the texts themselves are never shuffled.
+way. The cuts are one row per source, so finding them moves no text.
 """
 
 from __future__ import annotations
@@ -69,6 +69,12 @@ def _drawn(*columns: Column) -> Column:
     return F.xxhash64(F.lit("mixing"), *columns)
 
 
+def _permutation(source: Column, doc_id: Column) -> dict[str, Column]:
+    """The columns to sort a mixture by: passes in turn, in each the blocks of all sources mixed, and documents mixed inside a block."""
+    turn = F.col("pass")
+    return {"pass": turn, "block_order": _drawn(turn, source, F.col("block")), "document_order": _drawn(turn, doc_id)}
+
+
 def mix_sources(
     documents: DataFrame,
     max_repeats: float | None = None,
@@ -77,7 +83,7 @@ def mix_sources(
     source_column: str = "source",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows of ``documents``, each as often as its source's weight asks and at least once.
+    """The rows of ``documents``, each as often as its source's weight asks and at least once, sorted as they are to be read.
 
     The token budget is the least at which every source is passed once, so nothing is lost. Null sources form one
     source; sources without a word are passed once. Rows that share an id stay or repeat together. Columns and
@@ -85,7 +91,14 @@ def mix_sources(
     :func:`mixing_weights`. One row per source goes through the driver.
     """
     mixed = _mixed(documents, max_repeats, target_entropy, id_column, source_column, text_column)
-    return mixed.select(*[F.col(f"_{k}").alias(c) for k, c in enumerate(documents.columns)])
+    doc_id, source = (F.col(f"_{documents.columns.index(c)}") for c in (id_column, source_column))
+    ordered = mixed.orderBy(*_permutation(source, doc_id).values())
+    return ordered.select(*[F.col(f"_{k}").alias(c) for k, c in enumerate(documents.columns)])
+
+
+def stored_order() -> list[Column]:
+    """The order in which the rows of Parquet files were written, for rows read from them."""
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
 
 
 def mixing_order(documents: DataFrame, max_repeats: float | None = None, target_entropy: float | None = None, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
@@ -98,9 +111,7 @@ def mixing_order(documents: DataFrame, max_repeats: float | None = None, target_
     return mixed.select(
         doc_id.alias("doc_id"),
         source.alias("source"),
-        "pass",
-        _drawn(F.col("pass"), source, F.col("block")).alias("block_order"),
-        _drawn(F.col("pass"), doc_id).alias("document_order"),
+        *[column.alias(name) for name, column in _permutation(source, doc_id).items()],
         "source_weight",
         "source_repeats",
     )

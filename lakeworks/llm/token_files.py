@@ -12,14 +12,15 @@ from __future__ import annotations
 import itertools
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.arrays import blocks, utf8
@@ -31,7 +32,7 @@ NO_ID = -(2**63)
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 _LEVEL = 3
 
-FILES_SCHEMA = "path string, first_doc long, n_docs long, n_tokens long"
+FILES_SCHEMA = "part int, path string, first_doc long, n_docs long, n_tokens long"
 
 
 def _u32(*values: int) -> bytes:
@@ -89,13 +90,15 @@ class TokenFileReader:
         return np.frombuffer(plain, "<u4")
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_token: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Encode all texts into files under ``folder``, in ascending id order, and return the list of files.
+def write_token_files(
+    documents: DataFrame, folder: str, tokenizer: str, end_token: int, id_column: str = "doc_id", text_column: str = "text", order: Sequence[Column] | None = None
+) -> DataFrame:
+    """Encode all texts into files under ``folder``, in ascending id order or in the given one, and return the list of files.
 
     ``folder`` must be new and shared by all executors. Each task writes one file under a name of its own, and only
     the files of tasks that finished are listed in ``<folder>/files``, so a lost executor or a task that
     ran twice leaves at most an unlisted file. ``end_token`` closes each document. A null text is empty, null ids come
-    first, and rows that repeat an id are all written.
+    first, and rows that repeat an id are all written. ``part`` numbers the files in that order.
     """
     spark = documents.sparkSession
     data = f"{folder}/tokens"
@@ -117,17 +120,19 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_tok
                     writer.write(doc_id, np.append(tokens[offsets[k] : offsets[k + 1]], np.uint32(end_token)))
                 n_docs, n_tokens = n_docs + block.num_rows, n_tokens + len(tokens) + block.num_rows
             writer.close()
-        yield pa.RecordBatch.from_pydict({"path": [path], "first_doc": head.column(0)[:1], "n_docs": [n_docs], "n_tokens": [n_tokens]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "path": [path], "first_doc": head.column(0)[:1], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
-    rows = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(write, FILES_SCHEMA).write.parquet(f"{folder}/files")
+    key = F.col(f"`{id_column}`").cast("long")
+    order = {f"order_{k}": column for k, column in enumerate([key] if order is None else order)}
+    rows = documents.select(key.alias("id"), F.col(f"`{text_column}`").alias("text"), *[column.alias(name) for name, column in order.items()])
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.select("id", "text").mapInArrow(write, FILES_SCHEMA).write.parquet(f"{folder}/files")
     return spark.read.schema(FILES_SCHEMA).parquet(f"{folder}/files")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
     """Every document in the listed files: id, tokens before it in all files, token count and CRC-32 of its ids."""
-    before = Window.orderBy(F.asc_nulls_first("first_doc"), "path").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

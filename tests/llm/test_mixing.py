@@ -7,7 +7,8 @@ from collections import Counter
 
 import pytest
 
-from lakeworks.llm.mixing import mix_sources, mixing_order, mixing_weights
+from lakeworks.llm.mixing import mix_sources, mixing_order, mixing_weights, stored_order
+from lakeworks.session import run_folder
 
 
 def test_weights_meet_the_limit_or_the_entropy():
@@ -45,4 +46,23 @@ def test_every_document_stays_and_budgets_are_met(spark):
         assert abs(read[source] - weights[source] * budget) <= 14
     order = mixing_order(documents, max_repeats=2.5).collect()
     assert len(order) == sum(count.values())
+    in_turn = sorted(order, key=lambda r: (r["pass"], r.block_order, r.document_order))
+    assert [(r.doc_id, r.source) for r in in_turn] == [(r.doc_id, r.source) for r in mixed.collect()]
     assert mix_sources(documents.limit(0), max_repeats=2.5).count() == 0
+
+
+def test_stored_mixture_keeps_its_order(spark):
+    rows = [(i, "w " * (1 + i % 5), "ab"[i % 10 == 0]) for i in range(3000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=1.5)
+    folder = run_folder(spark, "mixing-test")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed.write.parquet(folder)
+        stored = spark.read.parquet(folder)
+        assert len(stored.inputFiles()) > 1
+        ids = [r.doc_id for r in stored.orderBy(*stored_order()).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert ids == [r.doc_id for r in mixed.collect()]
+    # The first pass has every document once, before any document comes again.
+    assert sorted(ids[:3000]) == list(range(3000)) and len(ids) > 3000 and ids[:3000] != sorted(ids[:3000])

@@ -90,3 +90,15 @@ def test_damage_is_found_and_other_documents_stay_readable(spark, tmp_path):
         with pytest.raises(Exception, match="damaged|decompress"):
             reader.tokens(0)
         assert reader.tokens(1).tolist() == [*direct(["three"])[0], 1]
+
+
+def test_files_follow_a_given_order(spark):
+    documents = spark.createDataFrame([(i, f"text {i}", (i * 7919) % 1000) for i in range(1000)], "doc_id long, text string, place long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = write_token_files(documents, run_folder(spark, "token-files-test"), WORDS, end_token=1, order=[documents.place])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert files.count() > 1
+    found = sorted(read_token_files(files).collect(), key=lambda r: r.start)
+    assert [(r.doc_id * 7919) % 1000 for r in found] == list(range(1000))
