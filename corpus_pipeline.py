@@ -25,7 +25,9 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    files = token_files.write_token_files(docs, run_folder(spark, "token-files"), token_counts.tokenizer_path(queries.VOCABULARY), queries.END_TOKEN)
+    """Token files that keep the order of the mixture, so that documents read twice lie far apart."""
+    tokenizer, order = token_counts.tokenizer_path(queries.VOCABULARY), mixing.stored_order()
+    files = token_files.write_token_files(docs, run_folder(spark, "token-files"), tokenizer, queries.END_TOKEN, order=order)
     return token_files.read_token_files(files)
 
 
