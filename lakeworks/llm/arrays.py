@@ -7,6 +7,7 @@ block forms a block of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -41,6 +42,17 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps its Python workers for later stages; what they hold on to would be missing there.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str | int, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches of about ``limit`` bytes of text each; none is empty."""
     for batch in batches:
@@ -50,6 +62,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str | int, limit: int = BL
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+    release_memory()
 
 
 def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
