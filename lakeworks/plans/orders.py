@@ -17,6 +17,7 @@ from lakeworks.sources import files, fs, jdbc
 from lakeworks.streaming import sinks
 from lakeworks.streaming.sources import stream_capture, table_pattern
 from lakeworks.tables import versioned as vt
+from lakeworks.tables.merge import apply_changes
 
 # Column contract of the enriched orders table, in order.
 ENRICHED_CONTRACT = [
@@ -295,45 +296,23 @@ def live_enriched(decoded: DataFrame, products: DataFrame) -> DataFrame:
     ).select(*[c for c, _ in ENRICHED_CONTRACT], "_sequence_number")
 
 
-BUCKET_BYTES = 1 << 30
-MIN_BUCKETS = 8
-
-
-def key_bucket(col: str, buckets: int):
-    """A stable bucket number of a key, for partitioning a table that is merged by that key."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def live_order_upsert(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
+def live_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream captured order messages, decode and enrich them, and upsert them by rowguid into the
     enriched orders table. A message replaces a stored row only when it is newer (greater sequence
     number) than the message that wrote it, so replays and late batches cannot roll a row back.
 
-    The table is partitioned by a bucket of rowguid (about 1 GB per bucket), so each micro-batch
-    rewrites only the buckets its keys fall in."""
-    import math
-
-    from lakeworks.operators.relational import input_bytes
-
+    The stream appends its changes; one merge then brings them into the table."""
     use_utc(spark)
     base = run_folder(spark, "live_orders")
-    root = f"{base}/orders"
+    root, gathered = f"{base}/orders", f"{base}/changes"
     products = load_table(spark, folder, "products")
-    details = load_table(spark, folder, "order_details")
-    if buckets is None:
-        buckets = max(MIN_BUCKETS, math.ceil((input_bytes(details) or 0) / BUCKET_BYTES))
-    start = enrich_orders(details, products).withColumn("_sequence_number", F.lit(None).cast("long"))
-    start = start.withColumn("_bucket", key_bucket("rowguid", buckets))
-    vt.write_version(start, root, mode="overwrite", partition_by=["_bucket"], operation="WRITE")
-    decoded = decode_order_messages(_capture_stream(spark, folder))
-    stream = live_enriched(decoded, products).withColumn("_bucket", key_bucket("rowguid", buckets))
+    start = enrich_orders(load_table(spark, folder, "order_details"), products)
+    vt.write_version(start.withColumn("_sequence_number", F.lit(None).cast("long")), root)
+    stream = live_enriched(decode_order_messages(_capture_stream(spark, folder)), products)
+    sinks.run(sinks.to_changes(stream, gathered, ["rowguid"], ["_sequence_number"], f"{base}/checkpoint"))
     newer = F.col("t._sequence_number").isNull() | (F.col("s._sequence_number") > F.col("t._sequence_number"))
-    q = sinks.to_upsert(
-        stream, root, ["rowguid"], ["_sequence_number"], f"{base}/checkpoint", when_matched=newer,
-        partitions_follow_key=True,
-    )
-    sinks.run(q)
-    return vt.read_version(spark, root).drop("_sequence_number", "_bucket")
+    apply_changes(spark, root, gathered, ["rowguid"], ["_sequence_number"], when_matched=newer)
+    return vt.read_version(spark, root).drop("_sequence_number")
 
 
 def capture_folders(capture: DataFrame) -> DataFrame:

@@ -41,14 +41,3 @@ def delete_tree(spark: SparkSession, path: str) -> bool:
     """Delete a folder recursively. Callers pass only folders their own job created."""
     fs, p = _fs(spark, path)
     return bool(fs.delete(p, True))
-
-
-def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
-    """Full paths of the folders matching a glob pattern."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs_ = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = fs_.globStatus(p)
-    if found is None:
-        return []
-    return [s.getPath().toString() for s in found if s.isDirectory()]

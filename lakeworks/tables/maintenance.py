@@ -214,8 +214,6 @@ def erase_rows(spark: SparkSession, root: str, keys: DataFrame) -> list[int]:
     matches. Only folders that this process wrote may be deleted, so a table with others is refused before any change."""
     key = keys.columns[0]
     stored = [r for r in vt.audit_rows(spark, root) if r["version"] in vt.existing_versions(spark, root)]
-    if any(r["replaced"] is not None for r in stored):
-        raise ValueError(f"{root} holds partition replacements; store it as one version first")
     rows = {r["version"]: vt.read_folder(spark, root, r) for r in stored}
     if all(df.join(keys, key, "left_semi").isEmpty() for df in rows.values()):
         return []

@@ -1,49 +1,31 @@
-"""Merges into versioned tables that rewrite only the partitions they touch."""
+"""Merges of changes that a stream has gathered into a versioned table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import changes
 from lakeworks.tables import versioned as vt
 
 
-def merge_partitions(
-    spark: SparkSession,
-    root: str,
-    source: DataFrame,
-    keys: Sequence[str],
-    when_matched: Column | None = None,
-    partitions_follow_key: bool = False,
-    operation: str = "MERGE",
-    batch_ids: Sequence[str] | None = None,
+def apply_changes(
+    spark: SparkSession, root: str, gathered: str, keys: Sequence[str], order: Sequence[str], when_matched: Column | None = None
 ) -> int:
-    """Upsert ``source`` (one row per key) into the latest version and store the result.
+    """Upsert what the versioned table ``gathered`` took in since the last merge; return the version of ``root``.
 
-    On a partitioned table only the touched partitions are read and rewritten: those of the
-    source rows and, unless the partition columns are a function of the key
-    (``partitions_follow_key``), those of the target rows the source matches (a matched row may
-    move to another partition). The touched partition values go to the driver; there are at most
-    as many as partition folders. An unpartitioned table is rewritten whole."""
-    info = vt.version_info(spark, root)
-    if info is None:
+    Of several changes of a key the latest by ``order`` wins. However many batches brought the changes, the table is read
+    and written once. The new version records how far it has read, so a repeated merge changes nothing."""
+    current = vt.version_info(spark, root)
+    if current is None:
         raise ValueError(f"{root} is empty")
-    parts = list(info["partition_by"] or [])
-    current = vt.read_version(spark, root)
-    if not parts:
-        merged = changes.upsert(current, source, keys, when_matched=when_matched)
-        return vt.write_version(merged, root, "overwrite", operation=operation, batch_ids=batch_ids)
-    as_text = [F.col(f"`{p}`").cast("string").alias(p) for p in parts]
-    touched_rows = source.select(*as_text)
-    if not partitions_follow_key:
-        matched = current.join(source.select(*keys).distinct(), list(keys), "left_semi").select(*as_text)
-        touched_rows = touched_rows.union(matched)
-    touched = [tuple(r) for r in touched_rows.distinct().collect()]
-    if not touched:
-        return int(info["version"])
-    target = current.filter(vt.partition_predicate(parts, touched))
-    merged = changes.upsert(target, source, keys, when_matched=when_matched)
-    return vt.write_version(merged, root, "overwrite", parts, operation, batch_ids=batch_ids, replace=touched)
+    mark = f"{gathered}#"
+    merged = [int(b[len(mark) :]) for r in vt.audit_rows(spark, root) for b in r["batch_ids"] or [] if b.startswith(mark)]
+    new = vt.read_appended(spark, gathered, max(merged, default=-1))
+    if new is None:
+        return int(current["version"])
+    latest = changes.latest_per_key(new, keys, [F.col(f"`{o}`") for o in order])
+    table = changes.upsert(vt.read_version(spark, root), latest, keys, when_matched=when_matched)
+    return vt.write_version(table, root, operation="MERGE", batch_ids=[f"{mark}{vt.version_info(spark, gathered)['version']}"])

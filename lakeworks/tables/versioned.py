@@ -14,10 +14,6 @@ Layout of a table rooted at ``root``::
   finished folder (a stream that may already have read it). Existing folders are never replaced.
 - The audit row keeps the operation, row count, file count and size, the schema, the partition
   columns and the ids of the batches applied, which makes replayed batches detectable.
-- A partitioned table also takes *partition replacements*: a version that holds the complete new
-  content of the partitions it lists (like Spark's dynamic partition overwrite). A read assembles
-  each partition from its latest replacement and the appends after it, so a merge that touches
-  few partitions rewrites only those.
 - There is one writer per table. Nothing here claims ACID commits or concurrent writers.
 """
 
@@ -48,12 +44,9 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("partition_by", T.ArrayType(T.StringType())),
         T.StructField("files", T.LongType()),
         T.StructField("bytes", T.LongType()),
-        T.StructField("replaced", T.ArrayType(T.ArrayType(T.StringType()))),
     ]
 )
 
-DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # Version folders written by this process, per table root; only these may ever be deleted.
 _WRITTEN: dict[str, set[int]] = {}
 
@@ -203,7 +196,6 @@ def write_version(
     evolve: bool = False,
     reuse_committed: bool = False,
     max_records_per_file: int | None = None,
-    replace: Sequence[Sequence[str | None]] | None = None,
 ) -> int:
     """Store ``df`` as the next version of the table at ``root`` and return its number.
 
@@ -226,9 +218,6 @@ def write_version(
             ]
         )
     parts = list(partition_by) if partition_by is not None else (list(latest["partition_by"]) if latest else [])
-    replacing = replace is not None and latest is not None
-    if replace is not None and not parts:
-        raise ValueError("partition replacement needs a partitioned table")
     version = 0 if latest is None else int(latest["version"]) + 1
     folders = existing_versions(spark, root)
     reuse = False
@@ -238,7 +227,7 @@ def write_version(
         else:
             # A folder left by an attempt that never recorded its version: keep it, write past it.
             version = max(folders) + 1
-    base = version if ((mode == "overwrite" and not replacing) or latest is None) else int(latest["base_version"])
+    base = version if (mode == "overwrite" or latest is None) else int(latest["base_version"])
     path = version_path(root, version)
     if reuse:
         written = _read_paths(spark, root, [path], schema, parts).count()
@@ -257,9 +246,6 @@ def write_version(
         written = int(seen.get["rows"])
         _WRITTEN.setdefault(root.rstrip("/"), set()).add(version)
     previous = int(latest["row_count"]) if (latest is not None and mode == "append") else 0
-    if replacing:
-        replaced_rows = read_version(spark, root).filter(partition_predicate(parts, replace)).count()
-        previous = int(latest["row_count"]) - replaced_rows
     files, size = fs.content_size(spark, path)
     audit = Row(
         version=version,
@@ -272,7 +258,6 @@ def write_version(
         partition_by=parts,
         files=files,
         bytes=size,
-        replaced=[list(v) for v in replace] if replacing else None,
     )
     before = _audit_files(spark, root)
     known = audit_rows(spark, root)
@@ -309,61 +294,12 @@ def read_folder(spark: SparkSession, root: str, info: Row) -> DataFrame:
     return _read_paths(spark, root, [version_path(root, info["version"])], table_schema(info), info["partition_by"] or [])
 
 
-def partition_predicate(parts: Sequence[str], values: Sequence[Sequence[str | None]]):
-    """True for rows whose partition columns (as text) equal one of ``values``; a filter on
-    partition columns only, so the scan reads just those folders."""
-    if len(parts) == 1:
-        c = F.col(f"`{parts[0]}`")
-        texts = sorted({v[0] for v in values if v[0] is not None})
-        pred = c.cast("string").isin(texts) if texts else F.lit(False)
-        if any(v[0] is None for v in values):
-            pred = pred | c.isNull()
-        return pred
-    pred = F.lit(False)
-    for value in values:
-        one = F.lit(True)
-        for col, v in zip(parts, value):
-            c = F.col(f"`{col}`")
-            one = one & (c.isNull() if v is None else (c.cast("string") == F.lit(v)))
-        pred = pred | one
-    return pred
-
-
-def _partition_value(rel: str) -> tuple:
-    from urllib.parse import unquote
-
-    out = []
-    for seg in rel.strip("/").split("/"):
-        raw = seg.split("=", 1)[1]
-        out.append(None if raw == DEFAULT_PARTITION else unquote(raw))
-    return tuple(out)
-
-
-def _assembled_paths(
-    spark: SparkSession, root: str, versions: Sequence[int], replaced: dict, parts: Sequence[str]
-) -> list[str]:
-    """Partition folders that make up a version when replacements happened since its base."""
-    chosen: dict[tuple, list[str]] = {}
-    depth = "/".join(["*"] * len(parts))
-    for i in versions:
-        vpath = version_path(root, i)
-        found = [p for p in fs.glob_dirs(spark, f"{vpath}/{depth}") if "=" in p.rsplit("/", 1)[-1]]
-        if replaced.get(i) is not None:
-            for value in replaced[i]:
-                chosen.pop(tuple(value), None)
-        for p in found:
-            rel = p.split(f"{VERSION_COL}={i}", 1)[1]
-            chosen.setdefault(_partition_value(rel), []).append(p)
-    return [p for ps in chosen.values() for p in ps]
-
-
 def read_version(
     spark: SparkSession, root: str, version: int | None = None, timestamp=None
 ) -> DataFrame:
     """The table as of ``version`` or ``timestamp`` (the latest when both are None).
 
-    Only the folders from the version's base snapshot up to it are listed and read; after
-    partition replacements, only each partition's current folders."""
+    Only the folders from the version's base snapshot up to it are listed and read."""
     if version is None and timestamp is not None:
         version = version_at(spark, root, timestamp)
     info = version_info(spark, root, version)
@@ -378,14 +314,16 @@ def read_version(
     if missing:
         raise ValueError(f"version {v} of {root} needs expired data: version folder {missing[0]}")
     schema = table_schema(info)
-    replaced = {int(r["version"]): r["replaced"] for r in recorded}
-    if parts and any(replaced[i] is not None for i in versions if i > base):
-        paths = _assembled_paths(spark, root, versions, replaced, parts)
-        if not paths:
-            return spark.createDataFrame([], schema)
-    else:
-        paths = [version_path(root, i) for i in versions]
-    return _read_paths(spark, root, paths, schema, parts)
+    return _read_paths(spark, root, [version_path(root, i) for i in versions], schema, parts)
+
+
+def read_appended(spark: SparkSession, root: str, after: int) -> DataFrame | None:
+    """The rows appended since version ``after`` (-1 for all); None if there is no later version."""
+    later = [r for r in audit_rows(spark, root) if r["version"] > after]
+    if not later:
+        return None
+    paths = [version_path(root, r["version"]) for r in later]
+    return _read_paths(spark, root, paths, table_schema(later[-1]), later[-1]["partition_by"] or [])
 
 
 def stream_appender(root: str, writer_id: str, partition_by: Sequence[str] | None = None):

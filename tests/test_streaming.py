@@ -15,6 +15,7 @@ from lakeworks.session import run_folder
 from lakeworks.streaming import sinks
 from lakeworks.streaming.sources import stream_files, stream_table
 from lakeworks.tables import versioned as vt
+from lakeworks.tables.merge import apply_changes
 
 
 def _landing(spark, sf, folder, parts):
@@ -181,17 +182,21 @@ def test_a_batch_handed_over_again_is_published_once(spark):
 
 
 def test_upsert_replay_and_summary_replacement(spark):
-    from lakeworks.tables.merge import merge_partitions
-
     base = run_folder(spark, "t_upsert_replay")
-    root = f"{base}/table"
-    schema = "k string, v long, b int"
+    root, gathered, schema = f"{base}/table", f"{base}/changes", "k string, v long, b int"
+    merge = lambda: apply_changes(spark, root, gathered, ["k"], ["v"], when_matched=F.col("s.v") > F.col("t.v"))
     vt.write_version(spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], schema), root, partition_by=["b"])
-    batch = spark.createDataFrame([("a", 10, 0), ("c", 30, 1)], schema)
-    v1 = merge_partitions(spark, root, batch, ["k"], partitions_follow_key=True, batch_ids=["q#0"])
-    v2 = merge_partitions(spark, root, batch, ["k"], partitions_follow_key=True, batch_ids=["q#0"])
-    assert v1 == v2 == 1
-    assert sorted(tuple(r) for r in vt.read_version(spark, root).collect()) == [("a", 10, 0), ("b", 2, 1), ("c", 30, 1)]
+    assert merge() == 0
+    append = vt.stream_appender(gathered, "q")
+    first, second = [("a", 10, 1), ("c", 30, 1)], [("a", 12, 0), ("b", 1, 5), ("c", 20, 2)]
+    for batch_id, rows in ((0, first), (1, second), (1, second)):
+        append(spark.createDataFrame(rows, schema), batch_id)
+    assert merge() == merge() == 1
+    merged = [("a", 12, 0), ("b", 2, 1), ("c", 30, 1)]
+    assert sorted(tuple(r) for r in vt.read_version(spark, root).collect()) == merged
+    append(spark.createDataFrame([("d", 1, 1), ("a", 11, 9)], schema), 2)
+    assert merge() == 2
+    assert sorted(tuple(r) for r in vt.read_version(spark, root).collect()) == [*merged, ("d", 1, 1)]
 
     src = f"{base}/events"
     for i in range(3):

@@ -113,38 +113,6 @@ def test_table_detail(spark):
     assert d.partition_columns == ["country"] and d.num_files >= 2 and d.size_in_bytes > 0
 
 
-def test_partition_replacement_reads(spark):
-    root = run_folder(spark, "t_replace")
-    v0 = spark.createDataFrame([(1, "A", 1.0), (2, "B", 2.0), (3, "C", 3.0), (4, None, 4.0)], SCHEMA)
-    vt.write_version(v0, root, partition_by=["country"])
-    vt.write_version(spark.createDataFrame([(10, "A", 10.0), (11, "A", 11.0)], SCHEMA), root, replace=[("A",), ("B",)])
-    vt.write_version(spark.createDataFrame([(5, "C", 5.0)], SCHEMA), root, "append")
-    vt.write_version(spark.createDataFrame([(12, None, 12.0)], SCHEMA), root, replace=[(None,)])
-    assert sorted_rows(vt.read_version(spark, root, 0)) == sorted_rows(v0)
-    assert sorted_rows(vt.read_version(spark, root, 1)) == [(3, "C", 3.0), (4, None, 4.0), (10, "A", 10.0), (11, "A", 11.0)]
-    assert sorted_rows(vt.read_version(spark, root)) == [(3, "C", 3.0), (5, "C", 5.0), (10, "A", 10.0), (11, "A", 11.0), (12, None, 12.0)]
-    counts = [r.row_count for r in vt.history(spark, root).orderBy("version").collect()]
-    assert counts == [4, 4, 5, 5]
-
-
-def test_merge_partitions_equals_full_upsert(spark):
-    from lakeworks.operators import changes
-    from lakeworks.tables.merge import merge_partitions
-
-    root = run_folder(spark, "t_merge_parts")
-    target = spark.range(200).select(
-        F.col("id"), F.concat(F.lit("c"), (F.col("id") % 7).cast("string")).alias("country"), (F.col("id") * 1.0).alias("v")
-    )
-    source = spark.createDataFrame([(3, "c0", -1.0), (500, "c2", 5.0), (10, None, 7.0)], SCHEMA)
-    vt.write_version(target, root, partition_by=["country"])
-    merge_partitions(spark, root, source, ["id"])
-    want = changes.upsert(target, source, ["id"])
-    assert sorted_rows(vt.read_version(spark, root)) == sorted_rows(want)
-    assert vt.history(spark, root).orderBy("version").collect()[-1].row_count == want.count()
-    touched = vt.history(spark, root).orderBy("version").collect()[-1].replaced
-    assert sorted(touched, key=str) == sorted([["c0"], ["c2"], ["c3"], [None]], key=str)
-
-
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
 def test_expiry_counts_hours_in_any_time_zone(spark, monkeypatch, zone):
     monkeypatch.setenv("TZ", zone)
