@@ -14,7 +14,7 @@ from lakeworks.operators.relational import dedupe
 from lakeworks.plans import orders
 from lakeworks.session import load_table, run_folder, use_utc
 from lakeworks.streaming import sinks
-from lakeworks.streaming.sources import stream_capture, stream_sql, table_pattern
+from lakeworks.streaming.sources import TABLE_BATCHES, stream_capture, stream_sql, table_pattern
 from lakeworks.tables import versioned as vt
 
 VOLUME_SCHEMA = "hour timestamp, category string, messages long, quantity long, amount double"
@@ -50,7 +50,7 @@ def live_order_volume(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     home, products = run_folder(spark, "order_volume"), load_table(spark, folder, "products")
     name = f"order_volume_{home[-12:]}"
-    capture = stream_capture(spark, table_pattern(folder, "order_capture"))
+    capture = stream_capture(spark, table_pattern(folder, "order_capture"), batches=TABLE_BATCHES)
     sinks.await_batch(start_order_volume(capture, products, home, name, trigger="default"))
     sinks.stop_streams(spark, [name])
     sinks.run(start_order_volume(capture, products, home, name))

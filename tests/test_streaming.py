@@ -11,9 +11,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeworks.plans import activity as act
+from lakeworks.plans import order_stream
 from lakeworks.session import run_folder
+from lakeworks.sources import fs
 from lakeworks.streaming import sinks
-from lakeworks.streaming.sources import stream_files, stream_table
+from lakeworks.streaming.sources import TABLE_BATCHES, stream_files, stream_table
 from lakeworks.tables import versioned as vt
 from lakeworks.tables.merge import apply_changes
 
@@ -207,3 +209,18 @@ def test_upsert_replay_and_summary_replacement(spark):
     sinks.run(q)
     assert [tuple(r) for r in vt.read_version(spark, f"{base}/summary").collect()] == [("x", 3)]
     assert vt.history(spark, f"{base}/summary").count() == len(sinks.progress(q)) == 3
+
+
+@pytest.mark.parametrize(
+    "plan, job, tables, checkpoint",
+    [
+        (order_stream, "live_order_volume", ["order_capture", "products"], "checkpoint"),
+    ],
+)
+def test_many_files_take_few_batches(spark, sf, monkeypatch, plan, job, tables, checkpoint):
+    home, many = run_folder(spark, "t_batches"), run_folder(spark, "t_many_files")
+    for name in tables:
+        spark.read.parquet(f"{sf}/{name}.parquet").repartition(9).write.parquet(f"{many}/{name}.parquet")
+    monkeypatch.setattr(plan, "run_folder", lambda *_: home)
+    assert getattr(plan, job)(spark, many).count()
+    assert 1 < len([n for n in fs.list_names(spark, f"{home}/{checkpoint}/commits") if n.isdigit()]) <= TABLE_BATCHES
