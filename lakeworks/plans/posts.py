@@ -16,7 +16,7 @@ from lakeworks.functions.time import format_time, parse_post_time
 from lakeworks.plans.orders import to_envelopes
 from lakeworks.session import load_table, run_folder, use_utc
 from lakeworks.streaming import sinks
-from lakeworks.streaming.sources import stream_files, table_pattern
+from lakeworks.streaming.sources import TABLE_BATCHES, stream_files, table_pattern
 from lakeworks.tables import versioned as vt
 
 POST_SCHEMA = T.StructType(
@@ -99,15 +99,15 @@ def post_sentiment_trend(spark: SparkSession, folder: str, lexicon: Mapping[str,
     base = run_folder(spark, "post_sentiment")
     prepared = prepare_posts(load_table(spark, folder, "posts"))
     to_envelopes(prepared).write.mode("errorifexists").parquet(f"{base}/events")
-    stream = decode_prepared(stream_files(spark, f"{base}/events", "parquet", msg.ENVELOPE_SCHEMA, max_files=4))
+    stream = decode_prepared(stream_files(spark, f"{base}/events", "parquet", msg.ENVELOPE_SCHEMA, batches=TABLE_BATCHES))
     q = sinks.to_summary(sentiment_trend(stream, lexicon), f"{base}/trend", f"{base}/_checkpoint")
     sinks.run(q)
     return with_minute_label(vt.read_version(spark, f"{base}/trend"))
 
 
-def post_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def post_stream(spark: SparkSession, folder: str, batches: int = TABLE_BATCHES) -> DataFrame:
     """The delivered posts as a stream with the declared schema."""
-    return stream_files(spark, table_pattern(folder, "posts"), "parquet", POST_SCHEMA, max_files=max_files)
+    return stream_files(spark, table_pattern(folder, "posts"), "parquet", POST_SCHEMA, batches=batches)
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
