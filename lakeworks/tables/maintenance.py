@@ -18,6 +18,8 @@ from lakeworks.sources import fs
 from lakeworks.tables import versioned as vt
 
 ONE_GB = 1 << 30
+#: Stored bytes that one task rewrites; in the shuffle they take several times that.
+TASK_BYTES = 64 << 20
 MIN_RETAIN_HOURS = 168
 
 
@@ -35,13 +37,14 @@ def compact(spark: SparkSession, root: str, target_bytes: int = ONE_GB) -> int:
     The file count comes from the stored size; rows per file are capped from the average row size,
     so no file outgrows the target even where one partition value holds most rows. A partitioned
     table is rebalanced on its partition columns, which lets adaptive execution split a large value
-    over several tasks."""
+    over several tasks. Otherwise a task writes one file of about ``TASK_BYTES``, and a larger one only where the table
+    would not come down to half its files."""
     info = vt.version_info(spark, root)
     if info is None:
         raise ValueError(f"{root} is empty")
-    _, size = _version_bytes(spark, root, info)
+    files, size = _version_bytes(spark, root, info)
     rows = int(info["row_count"])
-    n_files = max(1, math.ceil(size / float(target_bytes)))
+    n_files = max(1, math.ceil(size / float(target_bytes)), min(math.ceil(size / TASK_BYTES), files // 2))
     per_file = max(1, int(target_bytes // max(1.0, size / rows))) if size and rows else None
     df = vt.read_version(spark, root)
     parts = list(info["partition_by"] or [])
@@ -118,13 +121,13 @@ def zorder(spark: SparkSession, root: str, cols: Sequence[str], files: int | Non
     """Rewrite the latest version clustered on ``cols``: range-partition on the interleaved key
     into ``files`` files and sort inside each, so every file covers a narrow range of each column.
     One column is a plain range sort. Partition columns cannot be clustering columns. Without
-    ``files``, the count follows the stored size (``target_bytes`` per file, at least 8)."""
+    ``files``, the count follows the stored size (``target_bytes`` per file, or less if a task should not read so much; at least 8)."""
     info = vt.version_info(spark, root)
     if info is None:
         raise ValueError(f"{root} is empty")
     if files is None:
         _, size = _version_bytes(spark, root, info)
-        files = max(MIN_CLUSTER_FILES, math.ceil(size / float(target_bytes)))
+        files = max(MIN_CLUSTER_FILES, math.ceil(size / float(min(target_bytes, TASK_BYTES))))
     parts = list(info["partition_by"] or [])
     bad = [c for c in cols if c in parts]
     if bad:

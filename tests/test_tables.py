@@ -99,6 +99,19 @@ def test_compaction_and_zorder_keep_rows(spark):
     assert [r.operation for r in hist] == ["WRITE", "OPTIMIZE", "ZORDER"]
 
 
+def test_rewrites_are_shared_by_tasks(spark, monkeypatch):
+    root = run_folder(spark, "t_tasks")
+    df = spark.range(20000).select("id", F.lit("DE").alias("country"), F.rand(3).alias("v"))
+    vt.write_version(df.repartition(40), root)
+    monkeypatch.setattr(mt, "TASK_BYTES", 20_000)
+    count = lambda v: vt.audit_rows(spark, root)[v]["files"]
+    mt.compact(spark, root)
+    assert 8 < count(1) <= count(0) // 2 + 1  # with the file that marks success
+    mt.zorder(spark, root, ["v", "id"])
+    assert count(2) > mt.MIN_CLUSTER_FILES + 1
+    assert sorted_rows(vt.read_version(spark, root)) == sorted_rows(df)
+
+
 def test_zorder_refuses_partition_columns(spark):
     root = run_folder(spark, "t_zparts")
     vt.write_version(spark.createDataFrame([(1, "DE", 1.0)], SCHEMA), root, partition_by=["country"])
