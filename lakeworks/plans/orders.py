@@ -15,7 +15,7 @@ from lakeworks.operators.checks import check_schema
 from lakeworks.session import load_table, run_folder, use_utc
 from lakeworks.sources import files, fs, jdbc
 from lakeworks.streaming import sinks
-from lakeworks.streaming.sources import stream_capture, table_pattern
+from lakeworks.streaming.sources import TABLE_BATCHES, stream_capture, table_pattern
 from lakeworks.tables import versioned as vt
 from lakeworks.tables.merge import apply_changes
 
@@ -184,8 +184,8 @@ def order_line_upsert_batch(spark: SparkSession, folder: str) -> DataFrame:
     return vt.read_version(spark, root)
 
 
-def _capture_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
-    return stream_capture(spark, table_pattern(folder, "order_capture"), fmt="parquet", max_files=max_files)
+def _capture_stream(spark: SparkSession, folder: str, batches: int = TABLE_BATCHES) -> DataFrame:
+    return stream_capture(spark, table_pattern(folder, "order_capture"), fmt="parquet", batches=batches)
 
 
 def order_capture_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeworks.plans import activity as act
-from lakeworks.plans import order_stream, posts
+from lakeworks.plans import order_stream, orders, posts
 from lakeworks.session import run_folder
 from lakeworks.sources import fs
 from lakeworks.streaming import sinks
@@ -216,6 +216,7 @@ def test_upsert_replay_and_summary_replacement(spark):
     [
         (order_stream, "live_order_volume", ["order_capture", "products"], "checkpoint"),
         (posts, "hashtag_running_counts", ["posts"], "_checkpoint"),
+        (orders, "live_order_upsert", ["order_capture", "products", "order_details"], "checkpoint"),
     ],
 )
 def test_many_files_take_few_batches(spark, sf, monkeypatch, plan, job, tables, checkpoint):
