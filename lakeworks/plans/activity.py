@@ -22,7 +22,7 @@ from lakeworks.operators.checks import file_stats
 from lakeworks.operators.relational import lookup
 from lakeworks.session import load_table, run_folder, use_utc
 from lakeworks.streaming import sinks
-from lakeworks.streaming.sources import stream_files, stream_table, table_pattern
+from lakeworks.streaming.sources import TABLE_BATCHES, stream_files, stream_table, table_pattern
 from lakeworks.tables import maintenance as mt
 from lakeworks.tables import versioned as vt
 
@@ -89,9 +89,9 @@ def hourly_counts(silver: DataFrame) -> DataFrame:
     )
 
 
-def landing_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, folder: str, batches: int = TABLE_BATCHES) -> DataFrame:
     """Raw readings in the landing folder as a stream with the declared schema."""
-    return stream_files(spark, table_pattern(folder, "activity"), "parquet", ACTIVITY_SCHEMA, max_files=max_files)
+    return stream_files(spark, table_pattern(folder, "activity"), "parquet", ACTIVITY_SCHEMA, batches=batches)
 
 
 def ingest_bronze(stream: DataFrame, bronze_root: str, checkpoint: str, trigger: str | None = None):

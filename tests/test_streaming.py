@@ -217,6 +217,7 @@ def test_upsert_replay_and_summary_replacement(spark):
         (order_stream, "live_order_volume", ["order_capture", "products"], "checkpoint"),
         (posts, "hashtag_running_counts", ["posts"], "_checkpoint"),
         (orders, "live_order_upsert", ["order_capture", "products", "order_details"], "checkpoint"),
+        (act, "activity_silver", ["activity", "countries"], "_checkpoints/bronze"),
     ],
 )
 def test_many_files_take_few_batches(spark, sf, monkeypatch, plan, job, tables, checkpoint):
