@@ -35,7 +35,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     while 2 * length * bits <= 64:  # the first key packs as many symbols as fit
         rank = (rank << np.uint64(bits * length)) | np.append(rank[length:], np.zeros(min(length, n), np.uint64))[:n]
         length *= 2
-    order = np.argsort(rank, kind="stable")
+    order = np.argsort(rank)
     key, at = rank[order], np.arange(n)
     rank = np.empty(n, np.int64)
     while True:
@@ -48,7 +48,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
             return order
         rows = order[at]
         key = (rank[rows] << 31) | np.where(rows + length < n, rank[np.minimum(rows + length, n - 1)] + 1, 0)
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         order[at], key = rows[by], key[by]
         length *= 2
 
@@ -57,24 +57,33 @@ def merged_intervals(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
     """Merge transforms into the order of their suffixes' first ``depth`` symbols.
 
     Returns the rows of the transforms, numbered one transform after the other, in merged order, and the number
-    of the interval each lies in: suffixes in one interval have a common prefix of ``depth`` symbols.
+    of the interval each lies in: suffixes in one interval have a common prefix of ``depth`` symbols. Suffixes that are
+    alone in their interval may be missing.
     """
     symbols = np.concatenate(transforms)
-    longer, start = np.empty(len(symbols), np.int32), 0  # the row of the suffix with one more symbol in front
+    longer, start = np.empty(len(symbols), np.int64), 0  # the row of the suffix with one more symbol in front
     for transform in transforms:
-        longer[start + np.argsort(transform, kind="stable")] = np.arange(start, start + len(transform), dtype=np.int32)
+        longer[start + np.argsort(transform, kind="stable")] = np.arange(start, start + len(transform))
         start += len(transform)
-    rows = np.arange(len(symbols), dtype=np.int32)
+    # A place holds a row and the symbol in front of it in one number, so that a round looks up both at once.
+    bits = 8 * symbols.itemsize
+    kind = np.uint32 if len(symbols) < 1 << (32 - bits) else np.uint64
+    places = (np.arange(len(symbols)).astype(kind) << kind(bits)) | symbols
+    following = places[longer]
     interval = np.zeros(len(symbols), np.int32)
     for _ in range(depth):
         # Sorting by the symbol in front, and only by it, orders the suffixes by one symbol more.
-        front = symbols[rows]
+        front = places.astype(symbols.dtype)
         order = np.argsort(front, kind="stable")
-        front, interval, rows = front[order], interval[order], longer[rows[order]]
-        new = (front[1:] != front[:-1]) | (interval[1:] != interval[:-1])
-        interval[0] = 0
-        np.cumsum(new, out=interval[1:])
-    return rows, interval
+        front, interval, places = front[order], interval[order], following[places[order] >> kind(bits)]
+        new = np.ones(len(places) + 1, bool)
+        new[1:-1] = (front[1:] != front[:-1]) | (interval[1:] != interval[:-1])
+        interval = np.cumsum(new[:-1], dtype=np.int32)
+        # A suffix without an equal has none either with more symbols in front.
+        shared = ~(new[:-1] & new[1:])
+        if 8 * np.count_nonzero(shared) < 7 * len(shared):
+            interval, places = interval[shared], places[shared]
+    return (places >> kind(bits)).astype(np.int64), interval
 
 
 def repeated_stretches(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, size: int = PASSAGE_BYTES) -> np.ndarray:

@@ -43,6 +43,16 @@ def test_suffixes_and_merged_intervals():
         assert [a == b for a, b in zip(merged, merged[1:])] == [a == b for a, b in zip(interval, interval[1:])]
 
 
+def test_merging_leaves_out_suffixes_without_an_equal():
+    text = np.frombuffer(b"abcabcabd" + bytes(range(10, 90)), np.uint8) + np.uint8(1)
+    text = np.append(text, 0).astype(np.uint8)
+    order = suffix_order(text)
+    rows, interval = merged_intervals([text[order - 1]], 2)
+    _, first, size = np.unique(interval, return_index=True, return_counts=True)
+    several = np.concatenate([rows[a : a + n] for a, n in zip(first, size) if n > 1])
+    assert sorted(order[several]) == [*range(7)] and len(rows) < 12
+
+
 def test_stretches_of_segments():
     rng = random.Random(4)
     for top in (120, 256):
